@@ -15,6 +15,8 @@ from postpulse.functions.sentiment import sentiment_label, signed_polarity
 from postpulse.functions.times import time_of_day
 from postpulse.operators import counts as C
 from postpulse.operators import posts as P
+from postpulse.operators import statuses as S
+from postpulse.sources import messages as M
 from postpulse.session import pin_utc
 from postpulse.sources.tables import read_table
 
@@ -180,3 +182,62 @@ def sentiment_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.word_weights(counts, WORD_CLOUD_WORDS, by=("sentiment",)) \
         .select("sentiment", "word", "n", "weight", "size")
 
+
+
+# ---- post messages, count envelopes, raw statuses --------------------------------------
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return read_table(spark, tables_dir, "post_messages")
+
+
+def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return read_table(spark, tables_dir, "count_envelopes")
+
+
+def _statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return read_table(spark, tables_dir, "statuses")
+
+
+def decode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct message: decoded fields and a validity flag."""
+    return M.decode_posts(_messages(spark, tables_dir))
+
+
+def land_post_messages_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed post rows of the valid, distinct messages (batch form of the landing job)."""
+    parsed = M.parse_post_messages(M.distinct_messages(_messages(spark, tables_dir)))
+    return M.valid_posts(parsed)
+
+
+def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(post_id, value): each post as the JSON message published on the post topic."""
+    return M.encode_records(_posts(spark, tables_dir))
+
+
+def unpack_count_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(topic, kafka_offset, pos, key, n): the pairs of every valid envelope."""
+    return M.unpack_envelopes(_envelopes(spark, tables_dir))
+
+
+def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(topic, key, n): all valid envelopes summed per topic and key."""
+    pairs = M.unpack_envelopes(_envelopes(spark, tables_dir))
+    return C.merge_counts(pairs.select("topic", "key", "n"), keys=("topic", "key"))
+
+
+def track_filter_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(status_id, text, lang) of English statuses mentioning covid19 as a whole word."""
+    return S.track_filter(_statuses(spark, tables_dir)).select("status_id", "text", "lang")
+
+
+def flatten_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw status as a flat post record."""
+    return S.flatten_statuses(_statuses(spark, tables_dir))
+
+
+def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(status_id, hashtags) from the hashtag entities."""
+    return _statuses(spark, tables_dir).select("status_id", S.extract_hashtags("entities").alias("hashtags"))

@@ -205,3 +205,100 @@ SELECT post_id, strftime({utc('created_at')}, '%Y-%m-%d %H:%M:%S') AS created_at
        {iso_sql('fetched_at')} AS fetched_at
 FROM posts
 """
+
+# ---- post messages ------------------------------------------------------------------------
+
+_FETCHED = "json_extract_string(value, '$.fetched_at')"
+_FETCHED_TS = (f"CASE WHEN regexp_matches({_FETCHED}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?$') "
+               f"THEN TRY_CAST(replace({_FETCHED}, 'T', ' ') AS TIMESTAMP) END")
+_CREATED = "json_extract_string(value, '$.created_at')"
+_CREATED_TS = (f"CASE WHEN regexp_matches({_CREATED}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?$') "
+               f"THEN TRY_CAST({_CREATED} AS TIMESTAMP) END")
+
+# One row per message key, with the strict validity test applied to parseable JSON only.
+_MESSAGES = f"""
+WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, value
+           FROM post_messages),
+     j AS (SELECT *, coalesce(json_valid(value), false) AS ok FROM m),
+     t AS (SELECT *, ok AND json_type(CASE WHEN ok THEN value END) = 'OBJECT'
+                  AND json_type(CASE WHEN ok THEN value END, '$.text') = 'VARCHAR'
+                  AND json_type(CASE WHEN ok THEN value END, '$.polarity') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                  AS obj
+           FROM j),
+     v AS (SELECT *, coalesce(obj AND {_FETCHED_TS.replace('value', 'CASE WHEN obj THEN value END')} IS NOT NULL, false)
+                  AS valid
+           FROM t)
+SELECT kafka_partition, kafka_offset, valid,
+       CASE WHEN valid THEN value END AS value_ok
+FROM v
+"""
+
+DECODE_POSTS = f"""
+SELECT kafka_partition, kafka_offset, valid,
+       json_extract_string(value_ok, '$.text') AS text,
+       CAST(json_extract_string(value_ok, '$.polarity') AS DOUBLE) AS polarity,
+       {_FETCHED_TS.replace('value', 'value_ok')} AS fetched_at,
+       CASE WHEN valid THEN coalesce(from_json(json_extract(value_ok, '$.hashtags'), '["VARCHAR"]'), []) END AS hashtags,
+       json_extract_string(value_ok, '$.user_location') AS user_location
+FROM ({_MESSAGES}) d
+"""
+
+LAND_POST_MESSAGES = f"""
+SELECT kafka_partition, kafka_offset,
+       CAST(json_extract(value_ok, '$.id') AS BIGINT) AS post_id,
+       json_extract_string(value_ok, '$.text') AS text,
+       {_CREATED_TS.replace('value', 'value_ok')} AS created_at,
+       {_FETCHED_TS.replace('value', 'value_ok')} AS fetched_at,
+       from_json(json_extract(value_ok, '$.geo'), '["DOUBLE"]') AS geo,
+       from_json(json_extract(value_ok, '$.coordinates'), '{{"type": "VARCHAR", "coordinates": ["DOUBLE"]}}') AS coordinates,
+       coalesce(from_json(json_extract(value_ok, '$.hashtags'), '["VARCHAR"]'), []) AS hashtags,
+       json_extract_string(value_ok, '$.user_location') AS user_location,
+       CAST(json_extract_string(value_ok, '$.polarity') AS DOUBLE) AS polarity
+FROM ({_MESSAGES}) d WHERE valid
+"""
+
+# ---- count envelopes ----------------------------------------------------------------------
+
+_ENVELOPES = """
+WITH j AS (SELECT topic, kafka_offset, value, coalesce(json_valid(value), false) AS ok FROM count_envelopes),
+     d AS (SELECT topic, kafka_offset,
+                  CASE WHEN ok AND json_type(CASE WHEN ok THEN value END) = 'OBJECT'
+                        AND json_type(CASE WHEN ok THEN value END, '$.data') = 'ARRAY'
+                       THEN from_json(json_extract(CASE WHEN ok THEN value END, '$.data'), '["JSON"]') END AS data
+           FROM j),
+     p AS (SELECT topic, kafka_offset, data,
+                  list_bool_and(list_transform(data, lambda x:
+                      coalesce(json_type(x) = 'ARRAY' AND json_array_length(x) = 2
+                               AND json_type(x, '$[0]') IN ('VARCHAR', 'NULL')
+                               AND json_type(x, '$[1]') IN ('UBIGINT', 'BIGINT'), false))) AS pairs_ok
+           FROM d WHERE data IS NOT NULL)
+SELECT topic, kafka_offset, data FROM p WHERE coalesce(pairs_ok, true)
+"""
+
+UNPACK_COUNT_ENVELOPES = f"""
+SELECT topic, kafka_offset, CAST(i - 1 AS INTEGER) AS pos,
+       json_extract_string(data[i], '$[0]') AS key, CAST(json_extract(data[i], '$[1]') AS BIGINT) AS n
+FROM ({_ENVELOPES}) e, range(1, len(data) + 1) r(i)
+"""
+
+MERGE_COUNTS = f"""
+SELECT topic, key, CAST(sum(n) AS BIGINT) AS n FROM ({UNPACK_COUNT_ENVELOPES}) u GROUP BY topic, key
+"""
+
+# ---- raw statuses -------------------------------------------------------------------------
+
+TRACK_FILTER_STATUSES = r"""
+SELECT status_id, text, lang FROM statuses
+WHERE lang = 'en' AND regexp_matches(text, '(?i)(^|[^\p{L}\p{N}_])(?:covid19)([^\p{L}\p{N}_]|$)')
+"""
+
+EXTRACT_HASHTAGS = """
+SELECT status_id, coalesce(list_transform(entities.hashtags, lambda h: h.text), []) AS hashtags FROM statuses
+"""
+
+FLATTEN_STATUSES = """
+SELECT status_id AS post_id, text, created_at, geo.coordinates AS geo, coordinates,
+       coalesce(list_transform(entities.hashtags, lambda h: h.text), []) AS hashtags,
+       "user".location AS user_location
+FROM statuses
+"""
