@@ -302,3 +302,59 @@ SELECT status_id AS post_id, text, created_at, geo.coordinates AS geo, coordinat
        "user".location AS user_location
 FROM statuses
 """
+
+# ---- corpus ------------------------------------------------------------------------------
+
+def collapse_label_sql(c: str) -> str:
+    return (f"CASE WHEN {c} = 'very positive' THEN 'positive' "
+            f"WHEN {c} = 'very negative' THEN 'negative' ELSE {c} END")
+
+
+CLEAN_LABELLED_CORPUS = f"""
+SELECT row_index, {clean_training_sql('text')} AS text, {collapse_label_sql('sentiment_category')} AS sentiment_category
+FROM corpus
+WHERE text IS NOT NULL AND sentiment_category IS DISTINCT FROM 'neutral'
+"""
+
+COLLAPSE_LABEL = f"SELECT row_index, {collapse_label_sql('sentiment_category')} AS sentiment_category FROM corpus"
+
+BINARY_LABEL = f"""
+SELECT row_index, CAST(CASE WHEN {collapse_label_sql('sentiment_category')} = 'negative' THEN 1 ELSE 0 END AS INTEGER)
+       AS label FROM corpus
+"""
+
+CLASS_BALANCE = f"""
+SELECT label, n, n / sum(n) OVER () AS share FROM (
+  SELECT CAST(CASE WHEN sentiment_category = 'negative' THEN 1 ELSE 0 END AS INTEGER) AS label, count(*) AS n
+  FROM ({CLEAN_LABELLED_CORPUS}) c GROUP BY 1) g
+"""
+
+PREVIEW_CORPUS = "SELECT row_index, text, sentiment_category FROM corpus ORDER BY row_index LIMIT 5"
+
+CORPUS_CSV_ROUND_TRIP = """
+SELECT row_index,
+       CASE WHEN text = '' OR text IN ('NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '<NA>', '#N/A')
+            THEN NULL ELSE text END AS text,
+       sentiment_category
+FROM corpus
+"""
+
+TOKENIZE = f"""
+SELECT row_index, list_filter(regexp_split_to_array(lower(text), {_sql_str(WHITESPACE_RUN)}), lambda t: t <> '')
+       AS tokens
+FROM ({CLEAN_LABELLED_CORPUS}) c
+"""
+
+TERM_FREQUENCIES = f"""
+SELECT row_index, term, count(*) AS count FROM (SELECT row_index, unnest(tokens) AS term FROM ({TOKENIZE}) t) u
+GROUP BY row_index, term
+"""
+
+TFIDF = f"""
+WITH tf AS ({TERM_FREQUENCIES}),
+     n AS (SELECT count(*) AS n_docs FROM ({CLEAN_LABELLED_CORPUS}) c),
+     df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+     w AS (SELECT row_index, tf.term, count * (ln((1 + n_docs) / (1 + df)) + 1) AS w
+           FROM tf JOIN df USING (term) CROSS JOIN n)
+SELECT row_index, term, w / sqrt(sum(w * w) OVER (PARTITION BY row_index)) AS weight FROM w
+"""
