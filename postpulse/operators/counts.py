@@ -141,18 +141,31 @@ def top_k_per_counter(counts: DataFrame, k_by_counter: dict[str, int] | None = N
     return out
 
 
+TOP_K_BUCKETS = 64
+
+
+def top_k_within(counts: DataFrame, by: Sequence[str], key: str, k: int, value: str = "n",
+                 rank: str = "rank", buckets: int = TOP_K_BUCKETS) -> DataFrame:
+    """The k largest counts of each group of ``by``, ties by key ascending, ranked 1..k.
+
+    Two-level: rows are first ranked within (group, hash bucket of key) and cut to k,
+    then the at most buckets x k survivors of a group are ranked. A group with very
+    many keys (a hot hour, the word counter) is thus never ranked in a single task.
+    """
+    order = [F.col(value).desc(), F.col(key).asc_nulls_last()]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    w1 = Window.partitionBy(*by, bucket).orderBy(*order)
+    best = counts.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r")
+    w2 = Window.partitionBy(*by).orderBy(*order)
+    return best.withColumn(rank, F.row_number().over(w2).cast("int")).where(F.col(rank) <= k)
+
+
 def word_weights(counts: DataFrame, k: int = WORD_CLOUD_WORDS, scale: float = WORD_CLOUD_SCALE,
                  word: str = "word", by: Sequence[str] = ()) -> DataFrame:
     """Word-cloud data: top k words, weight = n / largest n, size = scale x weight when above 1."""
     order = [F.col("n").desc(), F.col(word).asc_nulls_last()]
     if by:
-        # Two-level top-k: the partial ranking keeps k rows per (group, bucket) before the
-        # final per-group window, so a group with many words is never ranked in one task.
-        bucket = F.pmod(F.xxhash64(word), F.lit(64))
-        w1 = Window.partitionBy(*by, bucket).orderBy(*order)
-        best = counts.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
-        w2 = Window.partitionBy(*by).orderBy(*order)
-        best = best.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_r")
+        best = top_k_within(counts, by, word, k).drop("rank")
         top = Window.partitionBy(*by)
     else:
         best = counts.orderBy(*order).limit(k)

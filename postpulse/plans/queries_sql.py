@@ -358,3 +358,66 @@ WITH tf AS ({TERM_FREQUENCIES}),
            FROM tf JOIN df USING (term) CROSS JOIN n)
 SELECT row_index, term, w / sqrt(sum(w * w) OVER (PARTITION BY row_index)) AS weight FROM w
 """
+
+# ---- streams replayed from tables ------------------------------------------------------------
+
+def window_start_sql(ts: str, micros: int) -> str:
+    return f"make_timestamp(CAST(floor(epoch_us({ts}) / {micros}) AS BIGINT) * {micros})"
+
+
+def _counts_by(by_sql: str, source: str) -> str:
+    """(counter, batch_start, key, n) for posts-shaped rows of ``source`` with a window expression."""
+    return f"""
+SELECT 'word' AS counter, b AS batch_start, word AS key, count(*) AS n
+FROM (SELECT {by_sql} AS b, unnest(string_split({clean_live_sql('text')}, ' ')) AS word FROM {source}
+      WHERE text IS NOT NULL) w
+WHERE word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'hashtag', b, tag, count(*) FROM (SELECT {by_sql} AS b, unnest(hashtags) AS tag FROM {source}) t
+WHERE tag IS DISTINCT FROM 'COVID19' GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'location', {by_sql}, user_location, count(*) FROM {source} GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'sentiment', {by_sql}, {sentiment_sql('polarity')}, count(*) FROM {source} GROUP BY 1, 2, 3
+"""
+
+
+BATCH_COUNTS = _counts_by(window_start_sql("fetched_at", 800_000), "posts")
+
+RUNNING_COUNTS = f"SELECT counter, key, n FROM ({_ALL_COUNTS}) a"
+
+HOURLY_TOP_HASHTAGS = f"""
+SELECT window_start, CAST(rank AS INTEGER) AS rank, tag, n FROM (
+  SELECT window_start, tag, n, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag ASC) AS rank
+  FROM (SELECT date_trunc('hour', {utc('fetched_at')}) AS window_start, tag, count(*) AS n
+        FROM (SELECT fetched_at, unnest(hashtags) AS tag FROM posts) t
+        WHERE tag IS DISTINCT FROM 'COVID19' GROUP BY 1, 2) c) r
+WHERE rank <= 10
+"""
+
+ROLLING_FEED = f"""
+SELECT CAST(row_number() OVER (ORDER BY fetched_at DESC, post_id DESC) AS INTEGER) AS rank, post_id,
+       text AS tweet, CAST(length(text) AS INTEGER) AS length, polarity, {sentiment_sql('polarity')} AS sentiment,
+       {iso_sql('fetched_at')} AS fetched_at
+FROM posts ORDER BY fetched_at DESC, post_id DESC LIMIT 50
+"""
+
+DASHBOARD_LEADERBOARDS = f"""
+SELECT topic, CAST(rank AS INTEGER) AS rank, key, n FROM (
+  SELECT topic, key, n, row_number() OVER (PARTITION BY topic ORDER BY n DESC, key ASC NULLS LAST) AS rank
+  FROM ({MERGE_COUNTS}) m) r
+WHERE rank <= CASE WHEN topic = 'sentiment_counts' THEN 5 ELSE 100 END
+"""
+
+_VALID_POSTS = f"({LAND_POST_MESSAGES})"
+
+LIVE_POST_ANALYTICS = _counts_by(window_start_sql("fetched_at", 800_000), _VALID_POSTS)
+
+DASHBOARD_FEED_NO_CLOCK = f"""
+SELECT kafka_partition, kafka_offset, text AS tweet, {signed_sql('polarity')} AS polarity,
+       split_part(json_extract_string(value, '$.fetched_at'), 'T', 2) AS fetched_at
+FROM (SELECT l.*, m.value FROM {_VALID_POSTS} l
+      JOIN (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM post_messages) m
+      USING (kafka_partition, kafka_offset)) v
+ORDER BY v.fetched_at DESC, kafka_partition DESC, kafka_offset DESC LIMIT 50
+"""
