@@ -49,6 +49,9 @@ FAMILIES = {
 # Width of the explicit kernel feature maps.
 KERNEL_FEATURES = 512
 MAX_ITER = 100
+# Convergence tolerance of the linear solvers: the default of the liblinear-style
+# solvers the grids were designed for (MLlib's own default is 1e-6).
+TOLERANCE = 1e-4
 
 
 def classifier_stages(family: str, params: dict, n_train: int, features_col: str = "features",
@@ -59,7 +62,7 @@ def classifier_stages(family: str, params: dict, n_train: int, features_col: str
         return [LogisticRegression(featuresCol=features_col, labelCol=label_col,
                                    regParam=1.0 / (params["c"] * n),
                                    elasticNetParam=1.0 if params["penalty"] == "l1" else 0.0,
-                                   standardization=False, maxIter=MAX_ITER)]
+                                   standardization=False, maxIter=MAX_ITER, tol=TOLERANCE)]
     if family == "svm":
         stages = []
         col = features_col
@@ -68,7 +71,7 @@ def classifier_stages(family: str, params: dict, n_train: int, features_col: str
                                          kernel=params["kernel"], numFeatures=KERNEL_FEATURES, seed=seed))
             col = "_mapped"
         stages.append(LinearSVC(featuresCol=col, labelCol=label_col, regParam=1.0 / (params["c"] * n),
-                                standardization=False, maxIter=MAX_ITER))
+                                standardization=False, maxIter=MAX_ITER, tol=TOLERANCE))
         return stages
     if family == "forest":
         return [RandomForestClassifier(featuresCol=features_col, labelCol=label_col,
