@@ -129,16 +129,16 @@ def top_k(counts: DataFrame, k: int, key: str = "key", value: str = "n",
 
 def top_k_per_counter(counts: DataFrame, k_by_counter: dict[str, int] | None = None,
                       counter: str = "counter") -> DataFrame:
-    """(counter, rank, key, n): ``top_k`` for each counter of a (counter, key, n) table."""
+    """(counter, rank, key, n): the top keys of each counter of a (counter, key, n) table.
+
+    One pass over the counts: a two-level ranking per counter with the largest K,
+    then each counter is cut to its own K. Counters not listed keep none.
+    """
     k_by_counter = k_by_counter or TOP_K_BY_COUNTER
-    parts = []
-    for name, k in k_by_counter.items():
-        part = top_k(counts.where(F.col(counter) == name), k)
-        parts.append(part.select(F.lit(name).alias(counter), "rank", "key", "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    limits = F.create_map(*[x for name, k in k_by_counter.items() for x in (F.lit(name), F.lit(k))])
+    ranked = top_k_within(counts.where(F.col(counter).isin(*k_by_counter)), (counter,), "key",
+                          max(k_by_counter.values()))
+    return ranked.where(F.col("rank") <= limits[F.col(counter)]).select(counter, "rank", "key", "n")
 
 
 TOP_K_BUCKETS = 64
