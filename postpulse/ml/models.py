@@ -52,6 +52,9 @@ MAX_ITER = 100
 # Convergence tolerance of the linear solvers: the default of the liblinear-style
 # solvers the grids were designed for (MLlib's own default is 1e-6).
 TOLERANCE = 1e-4
+# Memory for node statistics per pass of the forest learner: more nodes per pass means
+# fewer passes over the data for deep trees.
+FOREST_NODE_MEMORY_MB = 1024
 
 
 def classifier_stages(family: str, params: dict, n_train: int, features_col: str = "features",
@@ -76,7 +79,7 @@ def classifier_stages(family: str, params: dict, n_train: int, features_col: str
     if family == "forest":
         return [RandomForestClassifier(featuresCol=features_col, labelCol=label_col,
                                        numTrees=int(params["trees"]), maxDepth=int(params["depth"]),
-                                       seed=seed)]
+                                       seed=seed, maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True)]
     raise ValueError(f"unknown family {family!r}")
 
 
