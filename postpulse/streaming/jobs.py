@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.config import (BATCH_INTERVAL, COUNT_TOPICS, EXCLUDED_HASHTAGS, FEED_SIZE,
                               TOP_K_BY_TOPIC)
 from postpulse.functions.sentiment import sentiment_label, signed_polarity
-from postpulse.functions.text import text_length
+from postpulse.functions.text import clean_training_text, text_length
 from postpulse.functions.times import clock_of_day, render_created_at, render_iso, render_recv_time
 from postpulse.ml.models import positive_probability
 from postpulse.operators import counts as C
@@ -358,11 +358,22 @@ def read_dashboard_feed(spark: SparkSession, out: str, now=None) -> DataFrame:
 
 # ---- producer ---------------------------------------------------------------------------------
 
-def scored(posts: DataFrame, model: PipelineModel, text_col: str = "text") -> DataFrame:
-    """Add ``polarity``: the model's probability of the negative class for the raw text."""
-    cols = posts.columns
-    out = model.transform(posts.withColumnRenamed(text_col, "text") if text_col != "text" else posts)
-    return out.select(*cols, positive_probability().alias("polarity"))
+def scored(posts: DataFrame, model: PipelineModel, text_col: str = "text", clean: bool = False) -> DataFrame:
+    """Add ``polarity``: the model's probability of the negative class for the text.
+
+    The raw text is scored unless ``clean`` asks for the training cleaner first. Models
+    without a probability output (the SVMs) cannot give a polarity and are refused.
+    """
+    cols = [c for c in posts.columns if c != "polarity"]
+    text = clean_training_text(F.col(text_col)) if clean else F.col(text_col)
+    # The pipeline reads a column named "text": hand it the text to score and keep the
+    # row's own columns under other names meanwhile.
+    renamed = {c: f"_row_{c}" for c in cols}
+    model_input = posts.select(*[F.col(c).alias(renamed[c]) for c in cols], text.alias("text"))
+    out = model.transform(model_input)
+    if "probability" not in out.columns:
+        raise ValueError("the model gives no class probability, so it cannot score polarity")
+    return out.select(*[F.col(renamed[c]).alias(c) for c in cols], positive_probability().alias("polarity"))
 
 
 def publish_scored_posts_job(statuses: DataFrame, model: PipelineModel, out: str,
