@@ -12,6 +12,7 @@ from postpulse.functions.sentiment import sentiment_label, signed_polarity
 from postpulse.functions.text import text_length
 from postpulse.functions.times import (clock_of_day, render_created_at, render_iso,
                                        render_recv_time, time_of_day)
+from postpulse.session import shared_dir
 
 
 def stamp_times(posts: DataFrame, now: Column | None = None, keep: Sequence[str] = ("post_id",)) -> DataFrame:
@@ -50,32 +51,34 @@ def filter_feed(feed: DataFrame, *conditions: Column) -> DataFrame:
 
 def sort_feed(feed: DataFrame, by: Column, tie_breakers: Sequence[Column] = (),
               position: str = "pos") -> DataFrame:
-    """Number the feed in a user-chosen order (a global sort: range-partitioned, not one task)."""
-    order = [by, *tie_breakers]
-    # row_number over an unpartitioned window would pull every row into one task;
-    # a range-partitioned sort followed by per-partition offsets keeps it distributed.
-    ordered = feed.orderBy(*order)
-    return global_positions(ordered, order, position)
+    """Number the feed in a user-chosen order, 1, 2, ... (a distributed global sort)."""
+    return global_positions(feed, [by, *tie_breakers], position)
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], position: str = "pos") -> DataFrame:
+def global_positions(df: DataFrame, order: Sequence[Column], position: str = "pos",
+                     partitions: int | None = None) -> DataFrame:
     """Attach 1-based positions in ``order`` without gathering the rows into one task.
 
-    The rows are range-partitioned and sorted by ``order``; each partition's rows are
-    numbered locally and shifted by the row counts of the partitions before it (a small
-    per-partition count table, one row per partition).
+    Rows are range-partitioned into a fixed number of partitions and sorted within
+    each; a row's index inside its partition comes from ``monotonically_increasing_id``
+    (partition id in the upper bits, running index below). The result is checkpointed
+    once, so partition sizes and the rows come from the same materialisation; each
+    partition's offset is the sum of the sizes before it (one row per partition,
+    broadcast).
     """
     spark = df.sparkSession
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = sorted_df.withColumn("_local", F.row_number().over(local))
-    sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_size"))
-    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")
-                                                         .rowsBetween(Window.unboundedPreceding, -1)))
-                           .alias("_offset"))
-    out = numbered.join(F.broadcast(offsets), "_part")
-    del spark
-    return (out.withColumn(position, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id()
+                          - F.shiftleft(F.col("_part").cast("long"), 33))
+              .checkpoint())
+    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    out = ranged.join(F.broadcast(offsets), "_part")
+    return (out.withColumn(position, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_part", "_local", "_offset"))
 
 

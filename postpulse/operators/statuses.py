@@ -26,8 +26,10 @@ def track_pattern(terms: Sequence[str] = TRACK_TERMS) -> str:
 def track_filter(statuses: DataFrame, terms: Sequence[str] = TRACK_TERMS,
                  langs: Sequence[str] = TRACK_LANGS) -> DataFrame:
     """Statuses in one of ``langs`` whose text mentions a tracked term as a whole word."""
-    cond = F.col("lang").isin(*langs) & F.col("text").rlike(track_pattern(terms))
-    return statuses.where(F.coalesce(cond, F.lit(False)))
+    # A plain conjunction: null lang or text drops the row, and the language test
+    # reaches the parquet scan as a pushed filter.
+    return statuses.where(F.col("lang").isin(*langs) & F.col("text").isNotNull()
+                          & F.col("text").rlike(track_pattern(terms)))
 
 
 def extract_hashtags(entities: Column | str = "entities") -> Column:

@@ -37,8 +37,16 @@ def _is_integer(t: Column) -> Column:
     return t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def distinct_messages(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
-    """One row per message key: a message captured twice (same partition and offset) counts once."""
+def distinct_messages(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY,
+                      copies_identical: bool = True) -> DataFrame:
+    """One row per message key: a message captured twice (same partition and offset) counts once.
+
+    Rows sharing a key are whole copies of each other, so a plain ``distinct()`` is
+    enough and runs as a hash aggregation with map-side de-duplication; otherwise the
+    first row per key is kept.
+    """
+    if copies_identical:
+        return messages.distinct()
     return messages.dropDuplicates(list(key))
 
 
