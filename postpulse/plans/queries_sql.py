@@ -421,3 +421,10 @@ FROM (SELECT l.*, m.value FROM {_VALID_POSTS} l
       USING (kafka_partition, kafka_offset)) v
 ORDER BY v.fetched_at DESC, kafka_partition DESC, kafka_offset DESC LIMIT 50
 """
+
+HOURLY_SENTIMENT_TREND = f"""
+SELECT window_start, sentiment, n, n / sum(n) OVER (PARTITION BY window_start) AS share
+FROM (SELECT date_trunc('hour', {utc('fetched_at')}) AS window_start, {sentiment_sql('polarity')} AS sentiment,
+             count(*) AS n
+      FROM posts GROUP BY 1, 2) c
+"""

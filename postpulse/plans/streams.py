@@ -51,6 +51,13 @@ def hourly_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.read_hourly_top_hashtags(spark, out, 10)
 
 
+def hourly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(window_start, sentiment, n, share): sentiment mix per hour of fetch time over the post stream."""
+    out = run_dir(spark, "hourly-sentiment")
+    J.hourly_sentiment_job(_stream(spark, tables_dir, "posts"), out).wait()
+    return J.read_hourly_sentiment(spark, out)
+
+
 def rolling_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(rank, post_id, tweet, length, polarity, sentiment, fetched_at): the 50 newest posts."""
     out = run_dir(spark, "rolling-feed")

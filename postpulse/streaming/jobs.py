@@ -120,6 +120,29 @@ def read_hourly_top_hashtags(spark: SparkSession, out: str, k: int = 10) -> Data
         .select("window_start", "rank", "tag", "n")
 
 
+def hourly_sentiment_job(posts: DataFrame, out: str, trigger: dict | None = None) -> Job:
+    """Partial post counts per (hour of fetched_at, sentiment label), written per micro-batch."""
+    sink = _sink(out, "partials")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        hours = df.withColumn("window_start", F.window("fetched_at", "1 hour").start)
+        write_batch(C.sentiment_counts(hours, by=("window_start",)), sink, batch_id)
+
+    return Job([start(posts, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
+
+
+HOURLY_SENTIMENT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
+                                        T.StructField("sentiment", T.StringType()),
+                                        T.StructField("n", T.LongType())])
+
+
+def read_hourly_sentiment(spark: SparkSession, out: str) -> DataFrame:
+    """(window_start, sentiment, n, share): the sentiment mix of each hour."""
+    partials = read_batches(spark, _sink(out, "partials"), HOURLY_SENTIMENT_SCHEMA)
+    totals = sum_partials(partials, ("window_start", "sentiment"))
+    return C.with_share(totals, by=("window_start",)).select("window_start", "sentiment", "n", "share")
+
+
 # ---- running totals ------------------------------------------------------------------------
 
 def running_counts_job(posts: DataFrame, stop_words, out: str, trigger: dict | None = None) -> Job:

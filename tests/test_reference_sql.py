@@ -63,6 +63,7 @@ STREAM_CASES = {
     "running_counts": (ST.running_counts, S.RUNNING_COUNTS),
     "hourly_top_hashtags": (ST.hourly_top_hashtags, S.HOURLY_TOP_HASHTAGS),
     "rolling_feed": (ST.rolling_feed, S.ROLLING_FEED),
+    "hourly_sentiment_trend": (ST.hourly_sentiment_trend, S.HOURLY_SENTIMENT_TREND),
     "dashboard_leaderboards": (ST.dashboard_leaderboards, S.DASHBOARD_LEADERBOARDS),
     "live_post_analytics": (ST.live_post_analytics, S.LIVE_POST_ANALYTICS),
     "land_post_messages": (ST.land_post_messages, S.LAND_POST_MESSAGES),
