@@ -6,6 +6,9 @@ keyed by ``row_index``; label 1 means negative. The hashed split keeps 20% as ho
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
 import threading
 
 from pyspark.ml import PipelineModel
@@ -16,12 +19,13 @@ from pyspark.sql import functions as F
 from postpulse.functions.labels import binary_label as binary_label_col
 from postpulse.functions.labels import collapse_label as collapse_label_col
 from postpulse.ml.features import TOKEN_GAPS, PorterStemmer
-from postpulse.ml.models import FAMILIES, accuracy, fit_text_model, predictions
+from postpulse import __version__
+from postpulse.ml.models import FAMILIES, FEATURE_GRID, accuracy, fit_text_model, predictions
 from postpulse.ml.search import (best_candidate, cross_validate, refit_best, results_frame,
                                  split_candidate)
 from postpulse.operators import corpus as CO
 from postpulse.operators.lists import resolve_list
-from postpulse.session import pin_utc, run_dir
+from postpulse.session import pin_utc, run_dir, shared_dir
 from postpulse.sources.corpus_csv import read_corpus_csv, write_corpus_csv
 from postpulse.sources.tables import read_table
 
@@ -222,27 +226,87 @@ def persist_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 _SEARCHES: dict = {}
 _LOCK = threading.Lock()
 
+RESULTS_SCHEMA = "candidate string, cv_accuracy double"
+HOLDOUT_SCHEMA = "rows bigint, correct bigint, accuracy double"
+
+
+def _fingerprint(spark: SparkSession, tables_dir: str, family: str) -> str | None:
+    """Identity of a search: its inputs (files, sizes, times), the grid and the code version.
+
+    None when the input files cannot be inspected locally; the search then always runs.
+    """
+    parts = [os.path.abspath(tables_dir), family, repr(FAMILIES[family].model_grid), repr(FEATURE_GRID),
+             __version__]
+    for table in ("corpus", "stop_words"):
+        for f in sorted(read_table(spark, tables_dir, table).inputFiles()):
+            local = f.replace("file://", "", 1).replace("file:", "", 1)
+            if not os.path.exists(local):
+                return None
+            st = os.stat(local)
+            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+
+
+def _load_search(spark: SparkSession, folder: str) -> dict | None:
+    try:
+        results = [json.loads(r.candidate) | {"cv_accuracy": r.cv_accuracy}
+                   for r in spark.read.schema(RESULTS_SCHEMA).parquet(f"{folder}/results").collect()]
+        best_row = spark.read.schema(RESULTS_SCHEMA).parquet(f"{folder}/best").first()
+        holdout = spark.read.schema(HOLDOUT_SCHEMA).parquet(f"{folder}/holdout").first()
+        model = PipelineModel.load(f"{folder}/model")
+    except Exception:
+        return None
+    if not results or best_row is None or holdout is None:
+        return None
+    best = json.loads(best_row.candidate) | {"cv_accuracy": best_row.cv_accuracy}
+    return {"results": results, "best": best, "model": model, "saved": f"{folder}/model",
+            "holdout": (holdout.rows, holdout.correct, holdout.accuracy)}
+
+
+def _store_search(spark: SparkSession, folder: str, found: dict) -> None:
+    """Write the search's outputs; the model is written last, so a complete model means a complete search."""
+    def rows(items):
+        return [(json.dumps({k: v for k, v in r.items() if k != "cv_accuracy"}, sort_keys=True),
+                 float(r["cv_accuracy"])) for r in items]
+
+    spark.createDataFrame(rows(found["results"]), RESULTS_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{folder}/results")
+    spark.createDataFrame(rows([found["best"]]), RESULTS_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{folder}/best")
+    spark.createDataFrame([tuple(found["holdout"])], HOLDOUT_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{folder}/holdout")
+    found["model"].write().overwrite().save(f"{folder}/model")
+    found["saved"] = f"{folder}/model"
+
 
 def search(spark: SparkSession, tables_dir: str, family: str) -> dict:
     """Cross-validate a family's grid, refit the best on all training rows, score the holdout.
 
-    The result of a completed search is kept for the life of the Spark application, so
-    the reports built on it (best candidate, holdout accuracy, comparison) reuse it.
+    A finished search is written under the shared folder, keyed by a fingerprint of its
+    inputs and grid: the candidate table, the winner, the holdout figures and the fitted
+    model. Later jobs on the same inputs (reports, scoring, the producer) load it
+    instead of searching again.
     """
     key = (spark.sparkContext.applicationId, tables_dir, family)
     with _LOCK:
         if key in _SEARCHES:
             return _SEARCHES[key]
-    train, test = _train_test(spark, tables_dir)
-    train = train.cache()
-    stop = _stop_list(spark, tables_dir)
-    results = cross_validate(train, family, stop)
-    best = best_candidate(results, family)
-    model = refit_best(train, family, best, stop)
-    holdout = accuracy(predictions(model, test)).first()
-    train.unpersist()
-    found = {"results": results, "best": best, "model": model,
-             "holdout": (holdout["rows"], holdout["correct"], holdout["accuracy"])}
+    fingerprint = _fingerprint(spark, tables_dir, family)
+    folder = f"{shared_dir(spark)}/searches/{family}-{fingerprint}" if fingerprint else None
+    found = _load_search(spark, folder) if folder else None
+    if found is None:
+        train, test = _train_test(spark, tables_dir)
+        train = train.cache()
+        stop = _stop_list(spark, tables_dir)
+        results = cross_validate(train, family, stop)
+        best = best_candidate(results, family)
+        model = refit_best(train, family, best, stop)
+        holdout = accuracy(predictions(model, test)).first()
+        train.unpersist()
+        found = {"results": results, "best": best, "model": model,
+                 "holdout": (holdout["rows"], holdout["correct"], holdout["accuracy"])}
+        if folder:
+            _store_search(spark, folder, found)
     with _LOCK:
         _SEARCHES[key] = found
     return found
@@ -309,5 +373,6 @@ def save_best_model(spark: SparkSession, tables_dir: str, path: str | None = Non
         return found["saved"]
     target = path or run_dir(spark, "sentiment-model")
     found["model"].write().overwrite().save(target)
-    found["saved"] = target
+    if path is None:
+        found["saved"] = target
     return target

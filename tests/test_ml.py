@@ -140,3 +140,32 @@ def test_saved_pipeline_scores_a_stream(spark, sf):
     loaded = PipelineModel.load(path)
     batch = predictions(loaded, train.limit(20)).collect()
     assert all(not math.isnan(r.probability) for r in batch)
+
+
+def test_finished_search_is_stored_and_loaded(spark, sf):
+    train = TR.labelled(spark, sf).where("side = 'train'")
+    cfg = {"stop_words": False, "stemmed": False, "weighting": "tfidf"}
+    params = {"penalty": "l2", "c": 1.0}
+    model = fit_text_model(train, "logistic", cfg, params, [])
+    best = {**cfg, **params, "cv_accuracy": 0.75}
+    found = {"results": [best, {**cfg, "penalty": "l1", "c": 10.0, "cv_accuracy": 0.5}], "best": best,
+             "model": model, "holdout": (10, 7, 0.7)}
+    folder = run_dir(spark, "search-store")
+    TR._store_search(spark, folder, found)
+    loaded = TR._load_search(spark, folder)
+    assert loaded["best"] == best and loaded["holdout"] == (10, 7, 0.7)
+    def canon(items):
+        return sorted(tuple(sorted(r.items())) for r in items)
+
+    assert canon(loaded["results"]) == canon(found["results"])
+    rows = train.limit(30)
+    a = {r.row_index: r.probability for r in predictions(model, rows).collect()}
+    b = {r.row_index: r.probability for r in predictions(loaded["model"], rows).collect()}
+    assert a == b
+    assert TR._load_search(spark, run_dir(spark, "search-missing")) is None
+
+
+def test_search_fingerprint_depends_on_inputs(spark, sf, tiny):
+    assert TR._fingerprint(spark, sf, "logistic") == TR._fingerprint(spark, sf, "logistic")
+    assert TR._fingerprint(spark, sf, "logistic") != TR._fingerprint(spark, tiny, "logistic")
+    assert TR._fingerprint(spark, sf, "logistic") != TR._fingerprint(spark, sf, "svm")
