@@ -31,7 +31,9 @@ class Sink:
 def write_batch(df: DataFrame, sink: Sink, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the same batch overwrites them."""
     if sink.format == "kafka":
-        (df.select(F.col("value").cast("string"))
+        # Kafka writes are at-least-once; the batch id as message key lets readers drop
+        # a replayed batch's repeats.
+        (df.select(F.lit(str(batch_id)).alias("key"), F.col("value").cast("string"))
          .write.format("kafka").options(**sink.options).save())
         return
     (df.write.mode("overwrite").format(sink.format).options(**sink.options)
