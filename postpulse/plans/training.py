@@ -135,22 +135,18 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _term_counts(cleaned_corpus(spark, tables_dir))
 
 
-# Above this many distinct terms the document-frequency table is joined by shuffle.
-BROADCAST_TERMS = 2_000_000
-
-
 def tfidf_weights(docs: DataFrame) -> DataFrame:
     """(row_index, term, weight): count x (ln((1 + n) / (1 + df)) + 1), unit length per document.
 
-    Document frequencies are one aggregation by term. The df table is broadcast only
-    when a bounded probe shows it is small; otherwise both sides shuffle by term, and
-    AQE splits the partitions of very common terms.
+    Document frequencies are one aggregation by term, joined back by term. Adaptive
+    execution sees the measured size of the df table: below the broadcast threshold the
+    join becomes a broadcast join, above it both sides shuffle by term and partitions
+    of very common terms are split.
     """
     counts = _term_counts(docs)
     n_docs = docs.count()
     df_terms = counts.groupBy("term").agg(F.count("*").alias("df"))
-    small = df_terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS
-    joined = counts.join(F.broadcast(df_terms) if small else df_terms, "term")
+    joined = counts.join(df_terms, "term")
     raw = F.col("count") * (F.log((1 + F.lit(n_docs)) / (1 + F.col("df"))) + 1)
     weighted = joined.select("row_index", "term", raw.alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("row_index")))
