@@ -44,8 +44,8 @@ def _ranges(code_points: list[int]) -> list[tuple[int, int]]:
 
 
 @functools.lru_cache(maxsize=1)
-def emoji_class() -> str:
-    """Regex class body of the code points whose Unicode property Emoji is Yes.
+def emoji_code_points() -> tuple[int, ...]:
+    """The code points whose Unicode property Emoji is Yes.
 
     Derived from the Unicode property itself (``regex`` module), restricted to the
     code points assigned in the Unicode version of this Python (15.x), and without
@@ -55,10 +55,14 @@ def emoji_class() -> str:
     import regex
 
     every = "".join(chr(cp) for cp in range(0x80, 0x110000) if not 0xD800 <= cp <= 0xDFFF)
-    keep = [ord(ch) for ch in regex.findall(r"\p{Emoji}", every)
-            if unicodedata.category(ch) != "Cn"]
+    return tuple(ord(ch) for ch in regex.findall(r"\p{Emoji}", every)
+                 if unicodedata.category(ch) != "Cn")
+
+
+def emoji_class() -> str:
+    """Regex class body of the emoji code points, as ranges (used by the SQL form)."""
     parts = []
-    for lo, hi in _ranges(keep):
+    for lo, hi in _ranges(list(emoji_code_points())):
         parts.append(f"\\x{{{lo:X}}}" if lo == hi else f"\\x{{{lo:X}}}-\\x{{{hi:X}}}")
     return "".join(parts)
 
@@ -98,8 +102,12 @@ def collapse_whitespace(text: Column | str) -> Column:
 
 
 def strip_emoji(text: Column | str) -> Column:
-    """Delete emoji one code point at a time; surrounding spaces stay."""
-    return F.regexp_replace(_col(text), emoji_pattern(), "")
+    """Delete emoji one code point at a time; surrounding spaces stay.
+
+    ``translate`` deletes every listed code point with one hash lookup per character,
+    where a regex class of some 400 ranges would test each character against the list.
+    """
+    return F.translate(_col(text), "".join(map(chr, emoji_code_points())), "")
 
 
 def clean_live_text(text: Column | str) -> Column:
