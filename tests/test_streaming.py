@@ -92,3 +92,43 @@ def test_stream_parquet_reads_single_file_table(spark, sf):
          .trigger(availableNow=True).start(f"{out}/data"))
     q.awaitTermination()
     assert spark.read.parquet(f"{out}/data").count() == read_table(spark, sf, "stop_words").count()
+
+
+def test_bounded_leaderboard_continues_from_kept_rows_after_restart(spark, sf):
+    from test_reports import _brute, _envelopes
+
+    base = run_dir(spark, "leaderboard-restart")
+    envelopes = read_table(spark, sf, "count_envelopes")
+    cut = envelopes.approxQuantile("kafka_offset", [0.5], 0.0)[0]
+    first, second = f"{base}/parts/first", f"{base}/parts/second"
+    envelopes.where(F.col("kafka_offset") <= cut).coalesce(1).write.parquet(first)
+    envelopes.where(F.col("kafka_offset") > cut).coalesce(1).write.parquet(second)
+    landing, out = f"{base}/landing", f"{base}/out"
+    _move_in(spark, first, landing, "a")
+    J.bounded_leaderboard_job(_stream_of(spark, landing, envelopes), out).wait()
+    _move_in(spark, second, landing, "b")
+    J.bounded_leaderboard_job(_stream_of(spark, landing, envelopes), out).wait()
+    got = {}
+    for r in J.read_leaderboard(spark, out).orderBy("topic", "rank").collect():
+        got.setdefault(r.topic, []).append((r.key, r.n))
+    assert got == _brute(_envelopes(spark, sf), 1)
+
+
+def test_live_job_counts_each_message_once_across_restart(spark, sf):
+    from postpulse.plans.queries_sql import LIVE_POST_ANALYTICS
+    from compare import assert_same
+
+    base = run_dir(spark, "live-restart")
+    messages, parts = _land_in_parts(spark, sf, "post_messages", f"{base}/parts", 2, "kafka_offset")
+    landing, out = f"{base}/landing", f"{base}/out"
+    stop = read_table(spark, sf, "stop_words")
+    _move_in(spark, parts[0], landing, "a")
+    J.live_post_analytics_job(_stream_of(spark, landing, messages), stop, out).wait()
+    _move_in(spark, parts[1], landing, "b")
+    _move_in(spark, parts[0], landing, "a-again")
+    J.live_post_analytics_job(_stream_of(spark, landing, messages), stop, out).wait()
+    assert_same(J.read_live_counts(spark, out), sf, LIVE_POST_ANALYTICS)
+    rejects = spark.read.parquet(f"{out}/rejects").select("kafka_partition", "kafka_offset").distinct().count()
+    valid = spark.read.text(f"{out}/enriched").count()
+    distinct = messages.select("kafka_partition", "kafka_offset").distinct().count()
+    assert rejects + valid == distinct
