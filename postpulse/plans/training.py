@@ -220,6 +220,7 @@ def persist_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- grid search -------------------------------------------------------------------------
 
 _SEARCHES: dict = {}
+_KEY_LOCKS: dict = {}
 _LOCK = threading.Lock()
 
 RESULTS_SCHEMA = "candidate string, cv_accuracy double"
@@ -287,6 +288,15 @@ def search(spark: SparkSession, tables_dir: str, family: str) -> dict:
     with _LOCK:
         if key in _SEARCHES:
             return _SEARCHES[key]
+        key_lock = _KEY_LOCKS.setdefault(key, threading.Lock())
+    with key_lock:
+        with _LOCK:
+            if key in _SEARCHES:
+                return _SEARCHES[key]
+        return _run_search(spark, tables_dir, family, key)
+
+
+def _run_search(spark: SparkSession, tables_dir: str, family: str, key: tuple) -> dict:
     fingerprint = _fingerprint(spark, tables_dir, family)
     folder = f"{shared_dir(spark)}/searches/{family}-{fingerprint}" if fingerprint else None
     found = _load_search(spark, folder) if folder else None
