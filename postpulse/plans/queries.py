@@ -1,7 +1,8 @@
 """Named queries over a folder of tables: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 These are the batch entry points a user runs against landed tables; the streaming
-jobs in ``postpulse.plans.jobs`` reuse the same operators on streams.
+jobs in ``postpulse.streaming.jobs`` (run as queries from ``postpulse.plans.streams``)
+reuse the same operators on streams.
 """
 
 from __future__ import annotations
