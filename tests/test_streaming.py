@@ -132,3 +132,34 @@ def test_live_job_counts_each_message_once_across_restart(spark, sf):
     valid = spark.read.text(f"{out}/enriched").count()
     distinct = messages.select("kafka_partition", "kafka_offset").distinct().count()
     assert rejects + valid == distinct
+
+
+def test_dashboard_totals_survive_restart(spark, sf):
+    from compare import assert_same
+    from postpulse.plans.queries_sql import DASHBOARD_LEADERBOARDS
+
+    base = run_dir(spark, "dashboard-restart")
+    envelopes, parts = _land_in_parts(spark, sf, "count_envelopes", f"{base}/parts", 2, "kafka_offset")
+    landing, out = f"{base}/landing", f"{base}/out"
+    _move_in(spark, parts[0], landing, "a")
+    J.dashboard_leaderboards_job(_stream_of(spark, landing, envelopes), out).wait()
+    _move_in(spark, parts[1], landing, "b")
+    J.dashboard_leaderboards_job(_stream_of(spark, landing, envelopes), out).wait()
+    assert_same(J.read_dashboard_leaderboards(spark, out), sf, DASHBOARD_LEADERBOARDS)
+
+
+def test_landing_survives_restart_and_redelivery(spark, sf):
+    from compare import assert_same
+    from postpulse.plans.queries_sql import LAND_POST_MESSAGES
+    from postpulse.streaming.sinks import Sink, read_batches
+
+    base = run_dir(spark, "landing-restart")
+    messages, parts = _land_in_parts(spark, sf, "post_messages", f"{base}/parts", 2, "kafka_offset")
+    landing, out = f"{base}/landing", f"{base}/out"
+    _move_in(spark, parts[0], landing, "a")
+    J.land_post_messages_job(_stream_of(spark, landing, messages), out).wait()
+    _move_in(spark, parts[1], landing, "b")
+    _move_in(spark, parts[1], landing, "b-again")
+    J.land_post_messages_job(_stream_of(spark, landing, messages), out).wait()
+    landed = read_batches(spark, Sink(f"{out}/posts")).drop("batch_id")
+    assert_same(landed, sf, LAND_POST_MESSAGES)
