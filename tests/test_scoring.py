@@ -76,3 +76,39 @@ def test_decode_enriched_rows(spark):
          (0, 2, "not json")], "kafka_partition int, kafka_offset long, value string")
     rows = decode_enriched(msgs).collect()
     assert len(rows) == 1 and rows[0].tweet == "hi" and rows[0].sentiment == "Negative"
+
+
+def test_producer_resumes_without_gaps_or_repeats(spark, sf, saved_model):
+    import os
+    import time as clock
+
+    from pyspark.sql import functions as F
+
+    from postpulse.operators.statuses import track_filter
+
+    base = run_dir(spark, "producer-restart")
+    statuses = read_table(spark, sf, "statuses")
+    parts = []
+    for i in range(2):
+        path = f"{base}/parts/p{i}"
+        statuses.where(F.pmod("status_id", F.lit(2)) == i).coalesce(1).write.parquet(path)
+        parts.append(path)
+    landing, out = f"{base}/landing", f"{base}/out"
+    os.makedirs(landing, exist_ok=True)
+
+    def move_in(path, name):
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), os.path.join(landing, f"{name}-{f}"))
+        clock.sleep(0.05)
+
+    def stream():
+        return spark.readStream.schema(statuses.schema).option("maxFilesPerTrigger", "1").parquet(landing)
+
+    move_in(parts[0], "a")
+    J.publish_scored_posts_job(stream(), saved_model, out).wait()
+    move_in(parts[1], "b")
+    J.publish_scored_posts_job(stream(), saved_model, out).wait()
+    published = sorted(r.post_id for r in J.read_published(spark, out).collect())
+    expected = sorted(r.status_id for r in track_filter(statuses).collect())
+    assert published == expected
