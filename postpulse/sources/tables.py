@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,11 +15,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _stream_glob(path: str) -> str:
-    """A path the file stream source accepts: a folder as is, a single file as a glob of itself."""
-    local = path.replace("file:", "", 1)
-    if os.path.isfile(local):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    """A path the file stream source accepts whether the table is one file or a folder.
+
+    The stream source lists the files *inside* a plain path, which misses a table stored
+    as a single file; a glob matching exactly the path itself (its last character in
+    brackets) is expanded to the file, or to the folder's files, on any file system.
+    """
+    if any(ch in path for ch in "*?[]{}") or not path:
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
