@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -36,22 +37,23 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def grouped_rows(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables that hold every row of each of their keys, from batches clustered by ``key``."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that never part rows of one key, from batches whose rows are clustered by it."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch.column(batch.schema.get_field_index(key))
-        last, n = keys[-1].as_py(), batch.num_rows
-        if held and held[-1].column(batch.schema.get_field_index(key))[-1].as_py() != keys[0].as_py():
-            yield pa.Table.from_batches(held)
+        keys = batch.column(batch.schema.get_field_index(key)).to_numpy(zero_copy_only=False)
+        if held:
+            before = held[-1].column(held[-1].schema.get_field_index(key))[-1].as_py()
+            if before != keys[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+        other = np.flatnonzero(keys != keys[-1])
+        cut = int(other[-1]) + 1 if len(other) else 0
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
-        same = keys.to_numpy(zero_copy_only=False) == last
-        first = n - int(same[::-1].argmin()) if not same.all() else 0
-        if first:
-            yield pa.Table.from_batches([*held, batch.slice(0, first)])
-            held = []
-        held.append(batch.slice(first))
+        held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)

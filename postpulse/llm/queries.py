@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.llm.contamination import benchmark_overlap
+from postpulse.llm.pieces import encode_documents
+from postpulse.llm.quality import quality_scores
+from postpulse.llm.repeated_lines import without_repeats
 from postpulse.llm.simhash import near_duplicates
 from postpulse.sources.tables import read_table
 
@@ -18,3 +21,18 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document occurs in the benchmark items."""
     return benchmark_overlap(read_table(spark, tables_dir, "documents"),
                              read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the later copies of passages that repeat across documents."""
+    return without_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    return encode_documents(read_table(spark, tables_dir, "documents"))
