@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.llm.contamination import benchmark_overlap
+from postpulse.llm.personal_data import personal_data
 from postpulse.llm.pieces import encode_documents
 from postpulse.llm.quality import quality_scores
 from postpulse.llm.repeated_lines import without_repeats
 from postpulse.llm.simhash import near_duplicates
+from postpulse.llm.top_k import nearest
 from postpulse.sources.tables import read_table
 
 
@@ -36,3 +38,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them."""
     return encode_documents(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return nearest(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data(read_table(spark, tables_dir, "documents"))
