@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postpulse.session import run_dir, ship_package
 
@@ -25,6 +26,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def own_columns(df: DataFrame) -> DataFrame:
+    """``df`` with columns that Spark can tell from those of other tables made from the same one."""
+    return df.select(*(F.col(name).alias(name) for name in df.columns))
+
+
 def arrow_pass(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on the executors."""

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.llm.contamination import benchmark_overlap
-from postpulse.llm.personal_data import personal_data
+from postpulse.llm.credentials import secrets
+from postpulse.llm.language_model import text_scores
+from postpulse.llm.personal_data import EMAIL, personal_data
 from postpulse.llm.pieces import encode_documents
 from postpulse.llm.quality import quality_scores
 from postpulse.llm.repeated_lines import without_repeats
 from postpulse.llm.simhash import near_duplicates
+from postpulse.llm.token_counts import counts_after_redaction
 from postpulse.llm.top_k import nearest
 from postpulse.sources.tables import read_table
 
@@ -48,3 +51,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of the others."""
+    return text_scores(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and similar strings in every document."""
+    return secrets(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, as it is and with its e-mail addresses masked."""
+    return counts_after_redaction(read_table(spark, tables_dir, "documents"), EMAIL, "<email>")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import written
+from postpulse.llm.common import own_columns, written
 from postpulse.session import ship_package
 
 BLOCK_ROWS = 16_384  # rows of one block, about; a task holds one block of rows and one of queries
@@ -87,8 +87,7 @@ def nearest(vectors: DataFrame, k: int = 5, query_every: int = 50, id_col: str =
     n_rows, n_queries = table.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, query_blocks = n_rows // block_rows + 1, n_queries // block_rows + 1
     deal = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
-    # Columns of their own, as Spark can't tell two sides of one table apart when they are grouped together.
-    rows = table.select(*(F.col(name).alias(name) for name in table.columns)).withColumn("block", deal(blocks)).withColumn(
+    rows = own_columns(table).withColumn("block", deal(blocks)).withColumn(
         "query_block", F.explode(F.expr(f"sequence(0, {query_blocks - 1})")))
     queries = table.filter(is_query).withColumn("query_block", deal(query_blocks))
     ship_package(vectors.sparkSession)
