@@ -13,41 +13,31 @@ import functools
 VOWELS = frozenset("aeiou")
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Which letters are consonants; a y is one at the start and behind a vowel."""
+    out: list[bool] = []
+    for ch in word:
+        out.append(not out or not out[-1] if ch == "y" else ch not in VOWELS)
+    return out
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        cons = _is_consonant(stem, i)
-        if cons and prev_vowel:
-            m += 1
-        prev_vowel = not cons
-    return m
+    letters = _consonants(stem)
+    return sum(after and not before for before, after in zip(letters, letters[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(word: str) -> bool:
-    return len(word) >= 2 and word[-1] == word[-2] and _is_consonant(word, len(word) - 1)
+    return len(word) >= 2 and word[-1] == word[-2] and _consonants(word)[-1]
 
 
 def _cvc(word: str) -> bool:
     """Ends consonant-vowel-consonant, the last not w, x or y."""
-    if len(word) < 3:
-        return False
-    return (_is_consonant(word, len(word) - 3) and not _is_consonant(word, len(word) - 2)
-            and _is_consonant(word, len(word) - 1) and word[-1] not in "wxy")
+    return _consonants(word)[-3:] == [True, False, True] and word[-1] not in "wxy"
 
 
 def _step1a(w: str) -> str:

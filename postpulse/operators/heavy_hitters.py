@@ -1,74 +1,27 @@
-"""Heavy-hitter counts in bounded memory: mergeable Misra-Gries summaries.
-
-Each task folds its Arrow batches into a summary of at most ``capacity`` counters
-(Misra and Gries, 1982; mergeable form by Agarwal et al., 2012): exact counts of the
-batch are added, and when more than ``capacity`` keys remain, the (capacity + 1)-th
-largest count is subtracted from all and non-positive counters dropped. A task's
-counts are then low by at most N_task / (capacity + 1). Summing the per-task
-summaries by key is a normal distributed aggregation, and the errors add up to at
-most N / (capacity + 1) for the whole input.
-
-With capacity = ceil(1 / eps) - 1 every reported count is within eps x N below the
-true count, never above it.
-"""
+"""Frequent items in bounded memory, with Spark's own sketch."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from postpulse.session import ship_package
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()), T.StructField("n", T.LongType()),
-    T.StructField("is_total", T.BooleanType())])
-
-
-def _prune(summary: pd.Series, capacity: int) -> pd.Series:
-    if len(summary) <= capacity:
-        return summary
-    cut = np.partition(summary.to_numpy(), len(summary) - capacity - 1)[len(summary) - capacity - 1]
-    reduced = summary - cut
-    return reduced[reduced > 0]
-
-
-def misra_gries(items: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per-task summaries (item, n) plus one row per task with its item total (is_total)."""
-    ship_package(items.sparkSession)
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            col = pdf[column]
-            total += len(col)
-            counts = col.dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            summary = _prune(summary, capacity)
-        out = pd.DataFrame({"item": summary.index.astype(object), "n": summary.to_numpy(dtype="int64"),
-                            "is_total": False})
-        extra = pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})
-        yield pd.concat([out, extra], ignore_index=True)
 
-    return items.select(column).mapInPandas(summarise, SUMMARY_SCHEMA)
+# The sketch counts to within 3.5 / tracked items of all rows.
+SKETCH_ERROR = 3.5
 
 
 def heavy_hitters(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """(item, n): every item with count >= support x N, none below (support - error) x N.
 
-    Reported n is a lower bound within error / 2 x N of the true count. Requires
-    0 < error <= support.
+    Reported n lies within error x N of the true count; nulls are not counted. Requires
+    0 < error <= support. Items are summed up in each task and then in one sketch, whose
+    size depends on the error only.
     """
-    eps = error / 2.0
-    capacity = max(1, math.ceil(1.0 / eps) - 1)
-    summaries = misra_gries(items, column, capacity)
-    # At most tasks x capacity rows: small next to the input, merged by a normal aggregation.
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n")).persist()
-    total = merged.where("is_total").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return (merged.where(~F.col("is_total") & (F.col("n") >= F.lit(total * (support - eps))))
-            .select(F.col("item").alias(column), F.col("n").cast("bigint").alias("n")))
+    tracked = 1 << math.ceil(math.log2(4 * SKETCH_ERROR / error))
+    least = support - error / 2
+    longest = min(tracked, math.ceil(1 / (least - SKETCH_ERROR / tracked)) + 1)  # no more items can reach it
+    found = items.filter(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {longest}, {tracked})").alias("top"), F.count("*").alias("total"))
+    return (found.select(F.explode("top").alias("t"), "total").filter(F.col("t.count") >= F.col("total") * least)
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("n")))

@@ -66,12 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared folder for one run of ``job``."""
-    base = shared_dir(spark)
-    path = f"{base}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The name of a new folder under the shared folder for one run of ``job``; writing creates it."""
+    return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()

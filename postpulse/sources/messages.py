@@ -33,8 +33,15 @@ def _is_number(t: Column) -> Column:
     return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _is_integer(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+def parse_alone(text: str) -> Column:
+    """The JSON value that a column's text holds, or null if anything else stands with it.
+
+    The parser stops after the first value, so the text is parsed within an object and
+    within a list: only a single value fits into both.
+    """
+    within = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(text), F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    return F.when(listed.isNotNull(), F.try_variant_get(within, "$.v", "variant"))
 
 
 def distinct_messages(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY,
@@ -57,7 +64,7 @@ def parse_post_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY)
     and whose ``fetched_at`` parses as 'YYYY-MM-DDTHH:MM:SS[.fraction]' (UTC). All decoded
     fields of an invalid message are null. ``raw`` keeps the original value.
     """
-    v = F.try_parse_json("value")
+    v = parse_alone("value")
     parsed = messages.select(*keep, F.col("value").alias("raw"), v.alias("_v"))
     j = F.col("_v")
     text_t = F.schema_of_variant(_field(j, "text"))
@@ -119,9 +126,10 @@ def parse_envelopes(envelopes: DataFrame, keep: Sequence[str] = ("topic", "kafka
     """Validate count envelopes ``{"data": [[key, n], ...]}``; keep the pair list of valid ones.
 
     Valid: a JSON object whose ``data`` is a list of two-element lists holding a string
-    or null key and an integer count. ``pairs`` is null for an invalid envelope.
+    or null key and an integer count that fits in 64 bits. ``pairs`` is null for an invalid envelope.
     """
-    j = F.try_parse_json("value")
+    parsed = envelopes.select(*keep, "value", parse_alone("value").alias("_v"))
+    j = F.col("_v")
     data = F.try_variant_get(j, "$.data", "array<variant>")
 
     def good_pair(p: Column) -> Column:
@@ -129,14 +137,14 @@ def parse_envelopes(envelopes: DataFrame, keep: Sequence[str] = ("topic", "kafka
         key_t = F.schema_of_variant(F.get(arr, 0))
         n_t = F.schema_of_variant(F.get(arr, 1))
         return F.coalesce(arr.isNotNull() & (F.size(arr) == 2) & key_t.isin("STRING", "VOID")
-                          & _is_integer(n_t), F.lit(False))
+                          & n_t.isin(*INTEGER_TYPES), F.lit(False))
 
     valid = F.coalesce(F.schema_of_variant(j).startswith("OBJECT") & data.isNotNull()
                        & F.forall(data, good_pair), F.lit(False))
     pairs = F.transform(data, lambda p: F.struct(
         F.try_variant_get(p, "$[0]", "string").alias("key"),
         F.try_variant_get(p, "$[1]", "bigint").alias("n")))
-    return envelopes.select(*keep, "value", valid.alias("valid"),
+    return parsed.select(*keep, "value", valid.alias("valid"),
                             F.when(valid, pairs).alias("pairs"))
 
 
