@@ -36,7 +36,3 @@ NEGATIVE_LABEL = "negative"
 # Hold-out split of the corpus.
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 42
-
-# Largest lookup list (stop words, excluded tags) inlined into a plan as a hash set;
-# longer lists are applied with an anti-join instead.
-MAX_INLINE_LIST = 10_000

@@ -16,7 +16,7 @@ from postpulse.config import (EXCLUDED_HASHTAGS, TOP_K_BY_COUNTER, WORD_CLOUD_SC
                               WORD_CLOUD_WORDS)
 from postpulse.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, sentiment_label
 from postpulse.functions.text import clean_live_text, split_words
-from postpulse.operators.lists import drop_listed, not_in, resolve_list
+from postpulse.operators.lists import drop_listed, not_in
 
 COUNTERS = ("word", "hashtag", "location", "sentiment")
 
@@ -33,14 +33,17 @@ def explode_hashtags(posts: DataFrame, keep: Sequence[str] = ("post_id",)) -> Da
 
 def live_words(posts: DataFrame, stop_words, keep: Sequence[str] = ()) -> DataFrame:
     """Words of the live-cleaned text minus exact (case-sensitive) stop-word matches."""
-    stop = resolve_list(stop_words)
     words = posts.select(*keep, F.explode(split_words(clean_live_text("text"))).alias("word"))
-    return drop_listed(words, "word", stop)
+    return drop_listed(words, "word", stop_words)
 
 
 def word_counts(posts: DataFrame, stop_words, by: Sequence[str] = ()) -> DataFrame:
-    """(word, n): word occurrences after live cleaning and stop-word removal."""
-    return live_words(posts, stop_words, keep=by).groupBy(*by, "word").agg(F.count("*").alias("n"))
+    """(word, n): word occurrences after live cleaning and stop-word removal.
+
+    Stop words go after counting, when each is a single row.
+    """
+    counts = live_words(posts, None, keep=by).groupBy(*by, "word").agg(F.count("*").alias("n"))
+    return drop_listed(counts, "word", stop_words)
 
 
 def counted_tags(posts: DataFrame, excluded: Sequence[str] = EXCLUDED_HASHTAGS,
@@ -68,14 +71,13 @@ def sentiment_counts(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .groupBy(*by, "sentiment").agg(F.count("*").alias("n")))
 
 
-def counter_pairs(posts: DataFrame, stop_words, excluded: Sequence[str] = EXCLUDED_HASHTAGS,
+def counter_pairs(posts: DataFrame, excluded: Sequence[str] = EXCLUDED_HASHTAGS,
                   by: Sequence[str] = ()) -> DataFrame:
     """(counter, key) for all four counters from a single pass over the posts.
 
     Each post yields its words, counted hashtags, location and sentiment as one
-    array of structs, exploded once; a long stop list falls back to an anti-join.
+    array of structs, exploded once. Stop words are still among the words.
     """
-    stop = resolve_list(stop_words)
     excluded = list(excluded)
 
     def pair(counter: str, key: Column) -> Column:
@@ -83,8 +85,6 @@ def counter_pairs(posts: DataFrame, stop_words, excluded: Sequence[str] = EXCLUD
 
     empty = F.array().cast("array<struct<counter:string,key:string>>")
     words = split_words(clean_live_text("text"))
-    if isinstance(stop, list) and stop:
-        words = F.filter(words, lambda w: not_in(w, stop))
     word_pairs = F.coalesce(F.transform(words, lambda w: pair("word", w)), empty)
     tags = F.coalesce(F.col("hashtags"), F.array().cast("array<string>"))
     if excluded:
@@ -92,19 +92,14 @@ def counter_pairs(posts: DataFrame, stop_words, excluded: Sequence[str] = EXCLUD
     tag_pairs = F.transform(tags, lambda t: pair("hashtag", t))
     single = F.array(pair("location", F.col("user_location")),
                      pair("sentiment", sentiment_label("polarity")))
-    pairs = posts.select(*by, F.inline(F.concat(word_pairs, tag_pairs, single)))
-    if isinstance(stop, DataFrame):
-        words_only = pairs.where(F.col("counter") == "word")
-        others = pairs.where(F.col("counter") != "word")
-        pairs = drop_listed(words_only, "key", stop).unionByName(others)
-    return pairs
+    return posts.select(*by, F.inline(F.concat(word_pairs, tag_pairs, single)))
 
 
 def all_counts(posts: DataFrame, stop_words, excluded: Sequence[str] = EXCLUDED_HASHTAGS,
                by: Sequence[str] = ()) -> DataFrame:
     """(counter, key, n) for words, hashtags, locations and sentiments in one shuffle."""
-    return (counter_pairs(posts, stop_words, excluded, by)
-            .groupBy(*by, "counter", "key").agg(F.count("*").alias("n")))
+    counts = counter_pairs(posts, excluded, by).groupBy(*by, "counter", "key").agg(F.count("*").alias("n"))
+    return drop_listed(counts, "key", stop_words, only=F.col("counter") == "word")
 
 
 def merge_counts(*counts: DataFrame, keys: Sequence[str] = ("key",), value: str = "n") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Applying small lookup lists (stop words, excluded tags) without a join when they are small."""
+"""Applying lookup lists, such as stop words or excluded tags."""
 
 from __future__ import annotations
 
@@ -7,37 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.config import MAX_INLINE_LIST
 
-
-def resolve_list(values: DataFrame | Sequence[str] | None, column: str | None = None,
-                 limit: int = MAX_INLINE_LIST) -> list[str] | DataFrame:
-    """Return the list itself when it has at most ``limit`` entries, else the DataFrame.
-
-    At most ``limit + 1`` rows are fetched to decide, so the driver never receives an
-    unbounded list. A short list becomes a hash-set membership test in generated code;
-    a long one is applied with an anti-join by the caller.
-    """
-    if values is None:
-        return []
-    if not isinstance(values, DataFrame):
-        return list(values)
-    col = column or values.columns[0]
-    rows = values.select(col).where(F.col(col).isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return values.select(F.col(col).alias("value")).where(F.col("value").isNotNull())
-    return [r[0] for r in rows]
-
-
-def not_in(col: Column, values: list[str]) -> Column:
+def not_in(col: Column, values: Sequence[str]) -> Column:
     """True when ``col`` is not one of ``values`` (a null value is kept)."""
     if not values:
         return F.lit(True)
-    return F.coalesce(~col.isin(values), F.lit(True))
+    return F.coalesce(~col.isin(list(values)), F.lit(True))
 
 
-def drop_listed(df: DataFrame, column: str, values: list[str] | DataFrame) -> DataFrame:
-    """Drop rows whose ``column`` equals an entry of ``values``; nulls are kept."""
+def drop_listed(df: DataFrame, column: str, values: DataFrame | Sequence[str] | None, only: Column | None = None) -> DataFrame:
+    """Drop rows whose ``column`` equals an entry of ``values``; nulls are kept.
+
+    A table is applied by an anti-join on its first column, whatever its length; Spark broadcasts it
+    while it is small. With ``only``, rows for which it is not true are kept too.
+    """
     if isinstance(values, DataFrame):
-        return df.join(values, df[column] == values["value"], "left_anti")
-    return df.where(not_in(F.col(column), values))
+        listed = values.select(F.col(values.columns[0]).alias("__listed"))
+        match = F.col(column) == F.col("__listed")
+        return df.join(listed, match if only is None else match & only, "left_anti")
+    keep = not_in(F.col(column), values or [])
+    return df.where(keep if only is None else keep | ~only)

@@ -24,7 +24,6 @@ from postpulse.ml.models import FAMILIES, FEATURE_GRID, accuracy, fit_text_model
 from postpulse.ml.search import (best_candidate, cross_validate, refit_best, results_frame,
                                  split_candidate)
 from postpulse.operators import corpus as CO
-from postpulse.operators.lists import resolve_list
 from postpulse.session import pin_utc, run_dir, shared_dir
 from postpulse.sources.corpus_csv import read_corpus_csv, write_corpus_csv
 from postpulse.sources.tables import read_table
@@ -36,10 +35,8 @@ def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stop_list(spark: SparkSession, tables_dir: str) -> list[str]:
-    stop = resolve_list(read_table(spark, tables_dir, "stop_words"))
-    if not isinstance(stop, list):
-        raise ValueError("stop list too long to hand to the feature stages")
-    return stop
+    """The whole stop-word list, which a saved model keeps among its stages."""
+    return [row["word"] for row in read_table(spark, tables_dir, "stop_words").filter("word is not null").collect()]
 
 
 def cleaned_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

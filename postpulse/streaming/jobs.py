@@ -27,7 +27,7 @@ from postpulse.ml.models import positive_probability
 from postpulse.operators import counts as C
 from postpulse.operators import leaderboard as L
 from postpulse.operators import statuses as S
-from postpulse.operators.lists import resolve_list
+from postpulse.operators.lists import drop_listed
 from postpulse.sources import messages as M
 from postpulse.streaming.runner import start
 from postpulse.streaming.sinks import Sink, latest_snapshot, read_batches, read_snapshot, write_batch
@@ -83,11 +83,10 @@ def batch_counts_job(posts: DataFrame, stop_words, out: str, interval: str = BAT
     arrive over several micro-batches (late rows) gets several partials, and the table
     sums them. No state is kept between batches, so nothing grows with time.
     """
-    stop = resolve_list(stop_words)
     sink = _sink(out, "partials")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(windowed_counts(df, stop, interval), sink, batch_id)
+        write_batch(windowed_counts(df, stop_words, interval), sink, batch_id)
 
     return Job([start(posts, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
 
@@ -151,7 +150,9 @@ def running_counts_job(posts: DataFrame, stop_words, out: str, trigger: dict | N
     Update mode emits only the keys a batch changed; they are appended with the batch id,
     and the current table is the latest total of each key.
     """
-    totals = C.counter_pairs(posts, stop_words).groupBy("counter", "key").agg(F.count("*").alias("n"))
+    # Stop words go before counting, so that no state is kept for them.
+    pairs = drop_listed(C.counter_pairs(posts), "key", stop_words, only=F.col("counter") == "word")
+    totals = pairs.groupBy("counter", "key").agg(F.count("*").alias("n"))
     sink = _sink(out, "updates")
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -292,7 +293,6 @@ def live_post_analytics_job(messages: DataFrame, stop_words, out: str, interval:
     The decoded batch is persisted once and feeds all outputs: rejects, enriched rows,
     per-window counts and one count envelope per topic and window.
     """
-    stop = resolve_list(stop_words)
     sinks = {name: _sink(out, name, fmt) for name, fmt in
              (("rejects", "parquet"), ("enriched", "text"), ("counts", "parquet"), ("envelopes", "json"))}
 
@@ -306,7 +306,7 @@ def live_post_analytics_job(messages: DataFrame, stop_words, out: str, interval:
             sentiment_label("polarity").alias("sentiment"), render_recv_time(stamp).alias("recv_time"),
             F.col("fetched_at_text").alias("fetched_at")), {"ignoreNullFields": "false"}).alias("value"))
         write_batch(enriched, sinks["enriched"], batch_id)
-        counts = windowed_counts(posts, stop, interval).persist()
+        counts = windowed_counts(posts, stop_words, interval).persist()
         write_batch(counts, sinks["counts"], batch_id)
         write_batch(envelopes_for(counts, posts, interval), sinks["envelopes"], batch_id)
         counts.unpersist()

@@ -25,6 +25,12 @@ VARIANTS = {
     7: '["not", "an", "object"]',
     8: GOOD.replace('"text": "caf\\u00e9 #x"', '"text": 5'),
     9: GOOD.replace('"polarity": 0.25', '"polarity": 1'),
+    10: GOOD + " trailing",
+    11: GOOD + GOOD,
+    12: GOOD + "," + GOOD,
+    13: GOOD + "] x",
+    14: GOOD + "} x",
+    15: f"  {GOOD}\n",
 }
 
 
@@ -37,7 +43,7 @@ def _messages(spark):
 def test_decode_flags_and_fields(spark):
     out = {r.kafka_offset: r for r in M.decode_posts(_messages(spark)).collect()}
     assert len(out) == len(VARIANTS)
-    assert {o for o, r in out.items() if r.valid} == {1, 6, 9}
+    assert {o for o, r in out.items() if r.valid} == {1, 6, 9, 15}
     assert out[1].text == "café #x" and out[1].polarity == 0.25 and out[1].hashtags == ["x"]
     assert out[1].fetched_at == dt.datetime(2021, 3, 1, 10, 0, 1, 250000)
     assert out[6].hashtags == [] and out[6].user_location is None
@@ -48,13 +54,14 @@ def test_decode_flags_and_fields(spark):
 def test_rejects_keep_raw_value(spark):
     parsed = M.parse_post_messages(M.distinct_messages(_messages(spark)))
     rejects = {r.kafka_offset: r.value for r in M.rejected_messages(parsed).collect()}
-    assert rejects[2] == VARIANTS[2] and rejects[4] is None and set(rejects) == {2, 3, 4, 5, 7, 8}
+    assert rejects[2] == VARIANTS[2] and rejects[4] is None and set(rejects) == {2, 3, 4, 5, 7, 8, 10, 11, 12, 13, 14}
 
 
 def test_envelope_validation(spark):
     values = ['{"data": [["Oslo", 2], [null, 3]]}', '{"data": []}', '{"data": [["a", "3"]]}',
               '{"data": [[1, 3]]}', '{"data": [["a", 3.5]]}', '{"data": [["a"]]}', '{"data"',
-              '{"x": []}', '{"data": [["a", 1, 2]]}']
+              '{"x": []}', '{"data": [["a", 1, 2]]}', '{"data": [["a", 3.0]]}', '{"data": [["a", 99999999999999999999]]}',
+              '{"data": []} trailing', '{"data": []}{"data": []}']
     df = spark.createDataFrame([("t", i, v) for i, v in enumerate(values)], "topic string, kafka_offset long, value string")
     valid = {r.kafka_offset for r in M.parse_envelopes(df).where("valid").collect()}
     assert valid == {0, 1}

@@ -23,7 +23,10 @@ from postpulse.session import run_dir
     ("caresses", "caress"), ("ponies", "poni"), ("running", "run"), ("was", "wa"), ("happy", "happi"),
     ("relational", "relat"), ("hopping", "hop"), ("filing", "file"), ("generalizations", "gener"),
     ("oscillators", "oscil"), ("adoption", "adopt"), ("controll", "control"), ("at", "at"), ("x1ing", "x1ing"), ("a1ing", "a1"),
-])
+    ("feed", "feed"), ("agreed", "agre"), ("plastered", "plaster"), ("conflated", "conflat"), ("troubled", "troubl"),
+    ("sized", "size"), ("fizzed", "fizz"), ("sky", "sky"), ("conditional", "condit"), ("vietnamization", "vietnam"),
+    ("replacement", "replac"), ("probate", "probat"), ("cease", "ceas"), ("roll", "roll"), ("y" * 100_000, "y" * 99_999 + "i"),
+], ids=lambda word: word[:20])
 def test_porter_examples(word, expected):
     assert stem(word) == expected
 

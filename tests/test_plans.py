@@ -46,9 +46,10 @@ def test_scan_reads_only_needed_columns_and_pushes_language(spark, tiny):
 
 
 def test_counters_share_one_scan(spark, tiny):
-    # The stop list is inlined as a hash set, so the posts scan is the only scan.
+    # The stop words are the only other table.
     physical = _plan(Q.top_k_counts(spark, tiny)).split("== Physical Plan ==")[1]
-    assert physical.count("FileScan parquet") == 1
+    assert [scan.count("text#") for scan in physical.split("FileScan parquet")[1:]].count(0) == 1
+    assert physical.count("FileScan parquet") == 2
 
 
 @settings(max_examples=10, deadline=None)
