@@ -15,6 +15,7 @@ from postpulse.ml.kernels import KernelFeatures
 from postpulse.ml.models import fit_text_model, predictions
 from postpulse.ml.porter import stem
 from postpulse.ml.search import cross_validate
+from postpulse.operators.corpus import fold_of
 from postpulse.plans import training as TR
 from postpulse.session import run_dir
 
@@ -134,6 +135,28 @@ def test_cross_validation_machinery(spark, sf):
     assert len(results) == 2 and all(0 <= r["cv_accuracy"] <= 1 for r in results)
 
 
+def separate_accuracy(train, family, cfg, params):
+    """Mean accuracy of five separate fits."""
+    data = train.withColumn("fold", fold_of("row_index", 5)).cache()
+    found = []
+    for fold in range(5):
+        model = fit_text_model(data.where(F.col("fold") != fold), family, cfg, params, [])
+        rows = predictions(model, data.where(F.col("fold") == fold)).collect()
+        found.append(sum(r.prediction == r.label for r in rows) / len(rows))
+    return sum(found) / len(found)
+
+
+@pytest.mark.parametrize("family,params,more,tolerance", [
+    ("forest", {"trees": 20, "depth": 4}, {"trees": 10, "depth": 2}, 0.05),
+])
+def test_shared_fits_agree_with_separate_ones(spark, sf, family, params, more, tolerance):
+    train = TR.labelled(spark, sf).where("side = 'train'").cache()
+    cfg = {"stop_words": False, "stemmed": False, "weighting": "tfidf"}
+    for found in cross_validate(train, family, [], feature_grid=[cfg], model_grid=[params, more]):
+        own = {k: found[k] for k in params}
+        assert abs(found["cv_accuracy"] - separate_accuracy(train, family, cfg, own)) <= tolerance
+
+
 def test_saved_pipeline_scores_a_stream(spark, sf):
     train = TR.labelled(spark, sf).where("side = 'train'")
     model = fit_text_model(train, "logistic", {"stop_words": False, "stemmed": True, "weighting": "tfidf"},
