@@ -8,13 +8,11 @@ file stream and a processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.config import BATCH_INTERVAL, POLL_MAX_ENVELOPES
 from postpulse.operators import counts as C
 from postpulse.operators.heavy_hitters import heavy_hitters
-from postpulse.plans import training as TR
 from postpulse.session import pin_utc, run_dir
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.streaming import jobs as J
@@ -129,23 +127,3 @@ def approx_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
     words = C.live_words(read_table(spark, tables_dir, "posts"), _stop(spark, tables_dir))
     return heavy_hitters(words, "word", HEAVY_SUPPORT, HEAVY_ERROR)
-
-
-def _saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    return PipelineModel.load(TR.save_best_model(spark, tables_dir))
-
-
-def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(post_id, polarity): the saved model's probability that each raw post text is negative."""
-    pin_utc(spark)
-    posts = read_table(spark, tables_dir, "posts").select("post_id", "text")
-    return J.scored(posts, _saved_model(spark, tables_dir)).select("post_id", "polarity")
-
-
-def publish_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The producer over the status stream: filter, flatten, score, publish; messages read back."""
-    out = run_dir(spark, "published-posts")
-    model = _saved_model(spark, tables_dir)
-    J.publish_scored_posts_job(_stream(spark, tables_dir, "statuses"), model, out).wait()
-    return J.read_published(spark, out)
-

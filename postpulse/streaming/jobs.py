@@ -112,10 +112,13 @@ HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())])
 
 
+def read_hourly_hashtags(spark: SparkSession, out: str) -> DataFrame:
+    """(window_start, tag, n): how often each tag was used in each hour."""
+    return sum_partials(read_batches(spark, _sink(out, "partials"), HOURLY_SCHEMA), ("window_start", "tag"))
+
+
 def read_hourly_top_hashtags(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
-    partials = read_batches(spark, _sink(out, "partials"), HOURLY_SCHEMA)
-    totals = sum_partials(partials, ("window_start", "tag"))
-    return C.top_k_within(totals, ("window_start",), "tag", k) \
+    return C.top_k_within(read_hourly_hashtags(spark, out), ("window_start",), "tag", k) \
         .select("window_start", "rank", "tag", "n")
 
 

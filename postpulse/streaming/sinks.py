@@ -28,13 +28,20 @@ class Sink:
         return f"{self.path}/batch_id={batch_id}"
 
 
+def topic_rows(df: DataFrame, batch_id: int) -> DataFrame:
+    """The rows as Kafka takes them: key, value and, if rows name one, their topic.
+
+    Kafka writes are at-least-once; the batch id as message key lets readers drop
+    a replayed batch's repeats.
+    """
+    topic = ["topic"] if "topic" in df.columns else []
+    return df.select(*topic, F.lit(str(batch_id)).alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def write_batch(df: DataFrame, sink: Sink, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the same batch overwrites them."""
     if sink.format == "kafka":
-        # Kafka writes are at-least-once; the batch id as message key lets readers drop
-        # a replayed batch's repeats.
-        (df.select(F.lit(str(batch_id)).alias("key"), F.col("value").cast("string"))
-         .write.format("kafka").options(**sink.options).save())
+        topic_rows(df, batch_id).write.format("kafka").options(**sink.options).save()
         return
     (df.write.mode("overwrite").format(sink.format).options(**sink.options)
      .save(sink.batch_path(batch_id)))
