@@ -69,7 +69,7 @@ def land_enriched_job(messages: DataFrame, out: str, dedupe_delay: str | None =
 
 
 def read_landed_enriched(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ENRICHED_TABLE).parquet(f"{out}/posts")
+    return spark.read.schema(f"{ENRICHED_TABLE}, batch_id long").parquet(f"{out}/posts").drop("batch_id")
 
 
 def enriched_messages(parsed: DataFrame, received: Column | None = None) -> DataFrame:
