@@ -269,7 +269,9 @@ def text_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
             learned = np.stack([column.to_numpy() for column in batch.columns[2:]], axis=1)
             spelling = np.concatenate([speller.log10(words[part:part + 5_000]) for part in range(0, len(words), 5_000)])
             share = (1 - SHARED) * learned / np.maximum(own, 1) + SHARED * counts[:, None] / max(1, tokens)
-            chance = np.log((1 - spelled) * share + spelled * 10 ** np.maximum(spelling, -290)[:, None]).astype("<f4")
+            with np.errstate(divide="ignore"):  # words without a share are only spelled
+                known = np.log((1 - spelled) * share)
+            chance = np.logaddexp(known, np.log(spelled) + spelling[:, None] * np.log(10)).astype("<f4")
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([row.tobytes() for row in chance], pa.binary())],
                                              ["word", "count", "model"])
 
@@ -284,7 +286,7 @@ def text_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
             gain = 0.0
             if weight < np.inf:
                 p = weight * np.exp(log_p)
-                gain = float((_log_gamma(p + often) - _log_gamma(p + 1) - (often - 1) * np.log(p)).sum()
+                gain = float((_log_gamma(p + often) - _log_gamma(p + 1) - (often - 1) * (np.log(weight) + log_p)).sum()
                              + n * np.log(weight) - _log_gamma(np.float64(weight + n)) + _log_gamma(np.float64(weight)))
             mixed.append(gain)
         top = max(mixed)

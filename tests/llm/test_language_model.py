@@ -41,3 +41,17 @@ def test_scores(spark):
     unseen = [r for r in found if r.held_out and r.n_tokens > 20]
     assert sum(r.score > r.base_score for r in unseen) > 0.9 * len(unseen)
     assert text_scores(table.limit(0)).count() == 0
+
+
+def test_every_byte_of_a_long_word_counts(spark):
+    # Made-up texts: unbroken letters stand for encoded data.
+    rng = random.Random(5)
+    unbroken = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8000))
+    learned = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5 != 1]
+    held_out = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5 == 1]
+    rows = [(i, " ".join(rng.choice(["some", "plain", "words", "here"]) for _ in range(30)), "en") for i in learned]
+    rows += [(held_out[0], unbroken[:1000], "en"), (held_out[1], unbroken, "en"),
+             (held_out[2], f"{unbroken[:1000]} {unbroken[:1000]}", "en")]
+    score = {r.doc_id: r.score for r in text_scores(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert score[held_out[1]] < 6 * score[held_out[0]] < 0
+    assert -math.inf < score[held_out[2]] < score[held_out[0]]
