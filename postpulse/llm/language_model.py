@@ -1,21 +1,19 @@
-"""How likely texts are, by a word model whose unknown words are spelled by context mixing.
-
-Known words are predicted by their share of the training words, for each group of texts (such as
-a language) on its own. A text's group is not looked up but gated by its words: the groups'
-predictions are mixed, each by how well it did on the text. A word that the text has used
-before gets likelier. A small part of the probability is set aside for spelling a word bit by bit: several predictors, each with
-the bits seen after the same last few bytes, are combined by weights that a gate selects, and
-the outcome is refined by how often such predictions came true. Weights and refinement are
-learned online, over words whose own bits are taken out of the counts first.
-
-Texts are handled in blocks. Every block lists its distinct words once; their counts are summed
-over all blocks, each distinct word is spelled once, and the blocks get back what they
-asked for. So all words count, and no task or driver ever holds the vocabulary.
+"""How likely texts are, by context mixing over the running text.
+
+A text is predicted bit by bit. Each predictor looks up what followed the same context in the
+training texts: the last few bytes, the word so far, or the word so far and the word before it.
+The word so far stands for plain word counts. One more predictor expects what followed the same
+bytes earlier in the text itself. Weights that a gate selects combine them, and the outcome is
+refined by how often such predictions came true. Both are learned online over all training
+texts, with the occurrence at hand taken out of the counts.
+
+Texts are handled in blocks. Every block lists its distinct contexts with their next bytes, dealt
+out by a hash of the context. There the counts of all blocks are summed, and each block gets back
+what it asked for. The tables grow with the input, and no task or driver ever holds them whole.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,292 +25,291 @@ from pyspark.sql import functions as F
 from postpulse.llm.common import LOWER, arrow_pass, byte_texts, own_columns, written
 from postpulse.session import ship_package
 
-BLOCK_BYTES = 8 << 20
-END = b""  # the token after the last word
-ORDERS = (1, 2, 3, 4, 6)  # bytes that each predictor looks back
-SLOTS = 1 << 18  # hashed contexts of one predictor
+BLOCK_BYTES = 4 << 20
+ORDERS = (1, 2, 3, 4, 6)  # bytes that predictors look back, also into the words before
+WORD = len(ORDERS)  # the predictor that knows the word so far; the next one knows the word before too
+PREDICTORS = WORD + 2
 CHUNK = 1 << 14
 PRIOR = 0.4
-GATES = 32  # bit within its byte, and how far into the word
-LEVELS = 33  # steps of a prediction for the refinement
-RATE = 0.02
-GROUPS = 6  # the largest groups of training texts have counts of their own, the others share the last
-SHARED = 0.05  # part of a group's word probabilities that comes from all groups
-REPEATS = (np.inf, 2000.0, 200.0)  # how many words weigh as much as the ones that a text has used so far
-_PARAMETERS = GATES * len(ORDERS)
+GATES = PREDICTORS + 1  # how many predictors know their context
+LEVELS = 25  # steps of a prediction for the refinement
+RATE = 0.2
+_SPACE = 32
+_WEIGHTS = 8 * GATES * (PREDICTORS + 1)
+_FACTOR = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)
+# What a repeat says about each bit, by how many first bits it has right; the last row is for no repeat.
+_REPEATS = np.array([[1.0] * right + [-1.0] * (right < 8) + [0.0] * (7 - right) for right in range(9)] + [[0.0] * 8], np.float32)
+_SIZES = 2 ** (np.arange(256) / 8) - 1  # counts by their code
 
 
 def _packed(values: np.ndarray) -> bytes:
     """Whole numbers in the fewest bytes that all of them fit in."""
     top = int(values.max(initial=0))
-    return values.astype("<u1" if top < 1 << 8 else "<u2" if top < 1 << 16 else "<u4").tobytes()
+    return values.astype("<u1" if top < 1 << 8 else "<u2" if top < 1 << 16 else "<u4" if top < 1 << 32 else "<u8").tobytes()
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(data, f"<u{len(data) // n}").astype(np.int64)
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for x >= 1, by Stirling's series from x + 4 on."""
-    y = x + 4
-    return ((y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3)
-            - np.log(x * (x + 1) * (x + 2) * (x + 3)))
-
-
-_LEARNED = [f"learned{k}" for k in range(GROUPS)]
-_TEXT_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_bytes long, n_distinct long, places binary, counts binary")
-_BLOCK_SCHEMA = f"block long, word binary, place int, {', '.join(f'{name} long' for name in _LEARNED)}, {_TEXT_SCHEMA}"
+_BLOCK_SCHEMA = "block long, ids array<long>, held_out array<boolean>, n_bytes array<long>, sizes array<long>, text binary, learned long"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every text and one for every distinct word of its block, with its count for each group."""
-    of_words = [pa.binary(), pa.int32(), *[pa.int64()] * GROUPS]
-    of_texts = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    names = [part.split()[0] for part in _BLOCK_SCHEMA.split(", ")]
+    """Texts in a row: their words, each with a space behind it, and one more space as the end."""
     block = TaskContext.get().partitionId() << 32
-    places: dict[bytes, int] = {}
-    learned = np.zeros((1 << 16, GROUPS), np.int64)
-    texts: list[tuple] = []
+    rows: list[tuple] = []
     size = 0
 
-    def close() -> Iterator[pa.RecordBatch]:
-        n = len(places)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(texts), block)), *(pa.nulls(len(texts), kind) for kind in of_words),
-             *(pa.array(column, kind) for column, kind in zip(zip(*texts), of_texts))], names)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, block)), pa.array(list(places), pa.binary()), pa.array(np.arange(n, dtype=np.int32)),
-             *(pa.array(column) for column in learned[:n].T.copy()), *(pa.nulls(n, kind) for kind in of_texts)], names)
+    def close() -> pa.RecordBatch:
+        ids, held_out, n_bytes, texts = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([held_out]), pa.array([n_bytes]),
+             pa.array([[len(text) for text in texts]]), pa.array([b"".join(texts)], pa.binary()),
+             pa.array([sum(text.count(b" ") for text, out in zip(texts, held_out) if not out)])],
+            ["block", "ids", "held_out", "n_bytes", "sizes", "text", "learned"])
 
     for batch in batches:
-        for doc, held_out, group, text in zip(*(batch.column(k).to_pylist() for k in range(3)), byte_texts(batch.column(3))):
-            counted = Counter(text.translate(LOWER).split())
-            counted[END] = 1
-            at = np.fromiter((places.setdefault(word, len(places)) for word in counted), np.int64, len(counted))
-            counts = np.fromiter(counted.values(), np.int64, len(counted))
-            if len(places) > len(learned):
-                learned = np.concatenate([learned, np.zeros((max(len(learned), len(places)), GROUPS), np.int64)])
-            if not held_out:
-                learned[at, group] += counts
-            order = np.argsort(at)
-            texts.append((doc, held_out, int(counts.sum()), len(text), len(at),
-                          _packed(np.diff(at[order], prepend=0)), _packed(counts[order])))
-            size += len(text)
+        for doc, held_out, text in zip(*(batch.column(k).to_pylist() for k in range(2)), byte_texts(batch.column(2))):
+            rows.append((doc, held_out, len(text), b" ".join([*text.translate(LOWER).split(), b" "])))
+            size += len(rows[-1][-1])
             if size >= BLOCK_BYTES:
-                yield from close()
-                block, places, texts, size = block + 1, {}, [], 0
-                learned[:] = 0
-    if texts:
-        yield from close()
+                yield close()
+                block, rows, size = block + 1, [], 0
+    if rows:
+        yield close()
 
 
-def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For the bits of all words, one bit of a byte at a time: word, bit, gate and contexts' slots.
+def _keys(text: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, the context of every byte as a hash, with the byte itself in the last 8 bits.
 
-    A word is spelled by its bytes and a space.
+    A context is a stretch of text that ends before the byte and never starts before its text. The
+    bit before the last 8 marks the predictor of word counts.
     """
-    text = np.frombuffer(b"".join(word + b" " for word in words), np.uint8)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    word = np.repeat(np.arange(len(words)), lengths)
-    depth = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    hashes, context = [], np.zeros(len(text), np.uint64)
-    for back in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(text), np.uint64)
-        before[back:] = text[:-back].astype(np.uint64) + np.uint64(1)
-        context = (context + np.where(depth >= back, before, np.uint64(0))) * np.uint64(0x9E3779B97F4A7C15)
-        context ^= context >> np.uint64(29)
-        if back in ORDERS:
-            hashes.append(context)
-    hashes = np.stack(hashes)
-    deep = np.minimum(depth, 3)
-    for bit in range(8):
-        path = (text.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - bit)  # the bits of this byte so far
-        slots = ((hashes + path) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(46)).astype(np.int64)
-        yield word, text >> (7 - bit) & 1, deep * 8 + bit, slots
-
-
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
-def _mixed(inputs: np.ndarray, weights: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The combined prediction, and the step it falls into."""
-    total = np.clip(np.einsum("kn,nk->n", inputs, weights[gate]), -8, 8)
-    return 1 / (1 + np.exp(-total)), np.rint((total + 8) * 2).astype(np.int64)
-
-
-class Speller:
-    """Gives words a probability from counted bits, weights and refinement."""
-
-    def __init__(self, seen: np.ndarray, parameters: np.ndarray) -> None:
-        # Predictions never change here, so they are looked up already stretched.
-        self.inputs = _stretch((seen[1] + PRIOR) / (seen[0] + seen[1] + 2 * PRIOR)).astype(np.float32)
-        self.weights = parameters[:_PARAMETERS].reshape(GATES, len(ORDERS))
-        ones, times = parameters[_PARAMETERS:].reshape(2, GATES, LEVELS)
-        steps = 1 / (1 + np.exp(-(np.arange(LEVELS) / 2 - 8)))
-        self.refined = (ones + 20 * steps) / (times + 20)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        out = np.zeros(len(words))
-        for word, bit, gate, slots in _bits(words):
-            inputs = np.stack([table[own] for table, own in zip(self.inputs, slots)])
-            chance, step = _mixed(inputs, self.weights, gate)
-            chance = np.clip((chance + self.refined[gate, step]) / 2, 1e-6, 1 - 1e-6)
-            out += np.bincount(word, np.log10(np.where(bit == 1, chance, 1 - chance)), len(words))
-        return out
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each context was followed by 0 and by 1, a chunk of the tables per row."""
-    seen = np.zeros((len(ORDERS), SLOTS * 2), np.int64)
-    for batch in batches:
-        words = batch.column(0).to_pylist()
-        for part in range(0, len(words), 20_000):
-            for _, bit, _, slots in _bits(words[part:part + 20_000]):
-                for table, own in zip(seen, slots):
-                    table += np.bincount(own * 2 + bit, minlength=SLOTS * 2)
-    chunks = seen.reshape(-1, CHUNK)
-    full = np.flatnonzero(chunks.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array([_packed(chunks[k]) for k in full], pa.binary())],
-                                     ["chunk", "seen"])
-
-
-def _sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            total[chunk] = total.get(chunk, 0) + _unpacked(data, CHUNK)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()),
-                                      pa.array([_packed(np.minimum(v, (1 << 32) - 1)) for v in total.values()], pa.binary())],
-                                     ["chunk", "seen"])
-
-
-def _learn(batches: Iterator[pa.RecordBatch], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One online pass: weights follow the errors, and the refinement counts outcomes."""
-    weights = np.full((GATES, len(ORDERS)), 0.3)
-    ones, times = np.zeros(GATES * LEVELS), np.zeros(GATES * LEVELS)
-    learned = 0
+    every = np.arange(len(text))
+    begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    word = np.maximum.accumulate(np.where(np.concatenate([[True], text[:-1] == _SPACE]), every, 0))
+    powers = np.cumprod(np.full(len(text), _FACTOR, np.uint64))
+    inverse = np.cumprod(np.full(len(text), pow(_FACTOR, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[text] * powers)])[:-1]
+    del powers
+    for k in range(PREDICTORS):
+        keys = np.empty(len(text), np.uint64)
+        for part in range(0, len(text), CHUNK):  # small enough for the processor's cache
+            now = slice(part, part + CHUNK)
+            start = np.maximum(every[now] - ORDERS[k] if k < WORD else word[now] if k == WORD
+                               else word[np.maximum(word[now] - 1, 0)], begin[now])
+            key = (sums[now] - sums[start]) * inverse[start] + _BYTE_VALUES[k]
+            for shift in (32, 29):
+                key = (key ^ (key >> np.uint64(shift))) * np.uint64(0xBF58476D1CE4E5B9)
+            key ^= key >> np.uint64(32)
+            keys[now] = key & np.uint64((1 << 64) - 512) | np.uint64(256 * (k == WORD)) | text[now]
+        yield keys
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[_runs(ordered)]
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values and, for each place, which of them stands there.
+
+    They are sorted by the first bits of the context, the last 8 bits and the place, which fit into one
+    number. Where contexts share those bits, a value may be listed more than once.
+    """
+    bits = np.uint64(len(values).bit_length())
+    high = bits + np.uint64(8)
+    order = np.sort(values >> high << high | (values & np.uint64(255)) << bits | np.arange(len(values), dtype=np.uint64))
+    order = (order & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    ordered = values[order]
+    starts = _runs(ordered)
+    own = np.empty(len(values), np.int32)
+    own[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(values)))
+    return ordered[starts], own
+
+
+def _asked(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """What each block has to know, and how often it stands in its training texts; a row for each part."""
     for batch in batches:
-        words = batch.column(0).to_pylist()
-        for part in range(0, len(words), 5_000):
-            for _, bit, gate, slots in _bits(words[part:part + 5_000]):
-                zeros, hits = (np.stack([table[own] for table, own in zip(side, slots)]) for side in seen)
-                hits, both = np.maximum(hits - bit, 0), np.maximum(zeros + hits - 1, 0)  # without the word itself
-                inputs = _stretch((hits + PRIOR) / (np.maximum(both, hits) + 2 * PRIOR))
-                chance, step = _mixed(inputs, weights, gate)
-                error = bit - chance
-                n = np.maximum(np.bincount(gate, minlength=GATES), 1)
-                for k, own in enumerate(inputs):
-                    weights[:, k] += RATE * 5 * np.bincount(gate, error * own, GATES) / n
-                ones += np.bincount(gate * LEVELS + step, bit, GATES * LEVELS)
-                times += np.bincount(gate * LEVELS + step, minlength=GATES * LEVELS)
-            learned += len(words[part:part + 5_000])
-    if learned:
-        values = np.concatenate([weights.ravel() * learned, ones, times, [learned]])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["parameter", "value"])
-
-
-def fit_speller(words: DataFrame) -> Speller:
-    """Learns to spell from a table with one distinct word per row (column word)."""
-    chunks = (arrow_pass(arrow_pass(words.select("word"), _count_bits, "chunk long, seen binary").repartition("chunk"),
-                         _sum_chunks, "chunk long, seen binary").toPandas())
-    seen = np.zeros((len(ORDERS) * SLOTS * 2 // CHUNK, CHUNK), np.int64)
-    for chunk, data in zip(chunks["chunk"], chunks["seen"]):
-        seen[chunk] = _unpacked(bytes(data), CHUNK)
-    seen = np.ascontiguousarray(np.moveaxis(seen.reshape(len(ORDERS), SLOTS, 2), 2, 0).astype(np.uint32))
-    found = (arrow_pass(words.select("word"), lambda batches: _learn(batches, seen.astype(np.int64)), "parameter long, value double")
-             .groupBy("parameter").agg(F.sum("value").alias("value")).orderBy("parameter").toPandas()["value"].to_numpy())
-    if not len(found):
-        found = np.zeros(_PARAMETERS + 2 * GATES * LEVELS + 1)
-    parameters = found[:-1].copy()
-    parameters[:_PARAMETERS] /= max(1.0, found[-1])  # the mean over tasks, by their words
-    return Speller(seen, parameters)
-
-
-def text_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                group_col: str | None = "lang") -> DataFrame:
+        for k in range(batch.num_rows):
+            block, _, held_out, _, sizes, data, _ = (column[k].as_py() for column in batch.columns)
+            text, learned = np.frombuffer(data, np.uint8), np.repeat(~np.array(held_out), sizes)
+            every, counted = [], []
+            for own in _keys(text, np.array(sizes)):
+                every.append(_distinct(own[~learned]))
+                own = np.sort(own[learned])
+                starts = _runs(own)
+                every.append(own[starts])
+                counted.append((own[starts], np.diff(starts, append=len(own))))
+            keys = _distinct(np.concatenate(every))
+            counts = np.zeros(len(keys), np.int64)
+            for own, often in counted:
+                counts[np.searchsorted(keys, own)] += often
+            part = keys >> np.uint64(64 - bits)
+            cuts = [*_runs(part), len(keys)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block] * (len(cuts) - 1)), pa.array(part[cuts[:-1]].astype(np.int64)),
+                 pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                 pa.array([_packed(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                ["block", "part", "keys", "counts"])
+
+
+def _answered(asked: pa.Table) -> pa.Table:
+    """For each key its count, and for each of its bits how often the other bit came instead.
+
+    The first row also says how many distinct training words the part has.
+    """
+    lists = [np.frombuffer(data, "<u8") for data in asked["keys"].to_pylist()]
+    keys = _distinct(np.concatenate(lists))
+    places = [np.searchsorted(keys, own) for own in lists]
+    counts = np.zeros(len(keys), np.int64)
+    for place, own, data in zip(places, lists, asked["counts"].to_pylist()):
+        counts[place] += _unpacked(data, len(own))
+    others, same = np.empty((8, len(keys)), np.uint8), counts
+    for bit in range(7, -1, -1):
+        starts = _runs(keys >> np.uint64(8 - bit))
+        both = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
+        others[bit] = np.minimum(np.rint(8 * np.log2(1.0 + both - same)), 255)
+        same = both
+    words = int((((keys & np.uint64(511)) == 256 + _SPACE) & (counts > 0)).sum())
+    return pa.table({"block": asked["block"], "part": asked["part"], "words": pa.array([words] + [0] * (len(lists) - 1), pa.int64()),
+                     "size": pa.array([len(own) for own in lists], pa.int64()),
+                     "counts": pa.array([_packed(counts[place]) for place in places], pa.binary()),
+                     "others": pa.array([others[:, place].tobytes() for place in places], pa.binary())})
+
+
+class _Block:
+    """A block of texts with the answers to what it asked."""
+
+    def __init__(self, texts: pa.Table, answers: pa.Table) -> None:
+        row = texts.to_pylist()[0]
+        self.ids, self.held_out, self.n_bytes = row["ids"], np.array(row["held_out"]), np.array(row["n_bytes"])
+        self.sizes, self.text = np.array(row["sizes"]), np.frombuffer(row["text"], np.uint8)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        answers = answers.sort_by("part").to_pydict()
+        self.counts = np.concatenate([_unpacked(data, n) for data, n in zip(answers["counts"], answers["size"])])
+        self.others = np.concatenate([np.frombuffer(data, np.uint8).reshape(8, n)
+                                      for data, n in zip(answers["others"], answers["size"])], axis=1)
+        found = []
+        for k, own in enumerate(_keys(self.text, self.sizes)):
+            found.append(_grouped(own))
+            if k == WORD - 1:
+                self.repeated = self._repeats(own >> np.uint64(9))
+        keys = _distinct(np.concatenate([values for values, _ in found]))
+        self.places = [np.searchsorted(keys, values).astype(np.int32)[own] for values, own in found]
+
+    def _repeats(self, context: np.ndarray) -> np.ndarray:
+        """For every byte, how many of its first bits a repeat would have right; -1 without an earlier context."""
+        of_text = np.repeat(np.arange(len(self.sizes), dtype=np.uint64), self.sizes)
+        _, own = _grouped((context + of_text) * np.uint64(_FACTOR))
+        order = np.sort(own.astype(np.int64) << 32 | np.arange(len(own)))
+        place, group = order & 0xFFFFFFFF, order >> 32
+        again = np.flatnonzero(group[1:] == group[:-1])
+        right = np.full(len(own), -1, np.int8)
+        differ = self.text[place[again + 1]] ^ self.text[place[again]]
+        right[place[again + 1]] = 8 - np.ceil(np.log2(differ + 1.0)).astype(np.int8)
+        return right
+
+    def odds(self, own_out: bool) -> tuple[np.ndarray, np.ndarray]:
+        """For each key and bit, the log odds of the bit that came; and which keys have a known context."""
+        same = np.maximum(self.counts - own_out, 0).astype(np.float32)
+        odds, sizes = np.empty((len(same), 8), np.float32), _SIZES.astype(np.float32)
+        for bit in range(7, -1, -1):
+            other = sizes[self.others[bit]]
+            odds[:, bit] = np.log((same + np.float32(PRIOR)) / (other + np.float32(PRIOR)))
+            same += other
+        return odds, same > 0
+
+    def inputs(self, places: np.ndarray | slice, odds: np.ndarray, known: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Inputs for the 8 bits of each byte at ``places``, and the bytes' gates."""
+        own = [place[places] for place in self.places]
+        gate = sum(known[place].astype(np.int64) for place in own)
+        return [*(np.take(odds, place, axis=0) for place in own), _REPEATS[self.repeated[places]]], gate
+
+
+def _mixed(inputs: list[np.ndarray], weights: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chance of each bit that came, whether it was the likelier one, and the bit's place in the refinement."""
+    total = sum(np.take(own, gate, axis=0) * values for own, values in zip(weights, inputs))
+    np.clip(total, -12, 12, out=total)
+    step = np.rint(np.abs(total) * 2).astype(np.int64) + np.arange(8) * LEVELS
+    return 1 / (1 + np.exp(-total)), total > 0, step
+
+
+def _learn(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """One online pass over a block: weights follow the errors, and the refinement counts outcomes."""
+    block = _Block(texts, answers)
+    weights = np.full((PREDICTORS + 1, GATES, 8), 0.2, np.float32)
+    right, times = np.zeros(8 * LEVELS), np.zeros(8 * LEVELS)
+    learned = np.flatnonzero(np.repeat(~block.held_out, block.sizes))
+    tables = block.odds(own_out=True)
+    for part in range(0, len(learned), CHUNK):
+        inputs, gate = block.inputs(learned[part:part + CHUNK], *tables)
+        chance, likelier, step = _mixed(inputs, weights, gate)
+        chosen = (np.arange(GATES)[:, None] == gate).astype(np.float32)
+        chosen /= np.maximum(chosen.sum(axis=1, keepdims=True), 100)
+        for own, values in zip(weights, inputs):
+            own += np.float32(RATE) * (chosen @ ((1 - chance) * values))
+        right += np.bincount(step[likelier], minlength=8 * LEVELS)
+        times += np.bincount(step.ravel(), minlength=8 * LEVELS)
+    values = np.concatenate([weights.ravel().astype(np.float64) * len(learned), right, times, [len(learned)]])
+    return pa.table({"parameter": np.arange(len(values)), "value": values})
+
+
+def text_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte) of every row.
 
     Tokens are the words, with A-Z in lower case, and one end. The model learns from rows whose
     crc32 of the id, written as text, leaves no remainder 1 by 5; the others are held out, and rows without an
     id too. ``base_score`` is the log10 probability by smoothed counts of tokens, ``score`` that by the model, and
-    ``bits_per_byte`` is the latter for each byte of text. ``group_col`` names groups of training texts that
-    differ in their words; the group of the text to be scored plays no part. A null text counts as empty. Repeated rows are scored, and learned
-    from, one by one.
+    ``bits_per_byte`` is the latter for each byte of text. A null text counts as empty. Repeated rows are scored,
+    and learned from, one by one.
     """
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 1, F.lit(True))
-    group = F.coalesce(F.col(group_col).cast("string"), F.lit("")) if group_col else F.lit("")
-    table = documents.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"),
-                             group.alias("group"), F.col(text_col).alias("text"))
-    sizes = (table.filter("not held_out").groupBy("group").count().orderBy(F.desc("count"), "group")
-             .limit(GROUPS - 1).collect())
-    number = F.lit(GROUPS - 1)
-    for k, row in enumerate(sizes):
-        number = F.when(F.col("group") == row["group"], k).otherwise(number)
-    blocks = written(arrow_pass(table.withColumn("group", number), _blocks, _BLOCK_SCHEMA), "text-blocks")
-    asked = blocks.filter("word is not null").select("block", "place", "word", *_LEARNED)
-    vocabulary = written(asked.groupBy("word").agg(*(F.sum(name).alias(name) for name in _LEARNED))
-                         .withColumn("count", sum((F.col(name) for name in _LEARNED), F.lit(0))), "vocabulary")
-    known = vocabulary.filter("count > 0")
-    tokens, distinct, single, *own = known.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
-        *(F.coalesce(F.sum(name), F.lit(0)) for name in _LEARNED)).first()
-    own = np.array(own, np.float64)
-    texts_of = np.array([row["count"] for row in sizes] + [0] * (GROUPS - len(sizes)), np.float64) + 0.01
-    prior = np.log(texts_of / texts_of.sum())
-    speller = fit_speller(known.filter(F.length("word") > 0))
-    spelled = (single + 1) / (tokens + 2)  # as likely as a word that was seen once
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-            learned = np.stack([column.to_numpy() for column in batch.columns[2:]], axis=1)
-            spelling = np.concatenate([speller.log10(words[part:part + 5_000]) for part in range(0, len(words), 5_000)])
-            share = (1 - SHARED) * learned / np.maximum(own, 1) + SHARED * counts[:, None] / max(1, tokens)
-            with np.errstate(divide="ignore"):  # words without a share are only spelled
-                known = np.log((1 - spelled) * share)
-            chance = np.logaddexp(known, np.log(spelled) + spelling[:, None] * np.log(10)).astype("<f4")
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([row.tobytes() for row in chance], pa.binary())],
-                                             ["word", "count", "model"])
-
-    def likelihood(chances: np.ndarray, counts: np.ndarray) -> float:
-        """Mixes the groups, and how much a text repeats itself for the group that fits best."""
-        groups = counts @ chances + prior
-        best = int(groups.argmax())
-        again = counts > 1
-        n, often, log_p = int(counts.sum()), counts[again], chances[again, best]
-        mixed = []
-        for weight in REPEATS:
-            gain = 0.0
-            if weight < np.inf:
-                p = weight * np.exp(log_p)
-                gain = float((_log_gamma(p + often) - _log_gamma(p + 1) - (often - 1) * (np.log(weight) + log_p)).sum()
-                             + n * np.log(weight) - _log_gamma(np.float64(weight + n)) + _log_gamma(np.float64(weight)))
-            mixed.append(gain)
-        top = max(mixed)
-        return float(groups[best] + top + np.log(np.mean(np.exp(np.array(mixed) - top))))
-
-    def total(texts: pa.Table, words: pa.Table) -> pa.Table:
-        place, count = words["place"].to_numpy(), words["count"].to_numpy()
-        values = np.zeros((2, len(place)))
-        values[:, place] = count > 0, np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        chances = np.zeros((len(place), GROUPS), np.float32)
-        chances[place] = np.frombuffer(b"".join(words["model"].to_pylist()), "<f4").reshape(-1, GROUPS)
-        sums = []
-        for n, places, counts in zip(*(texts[name].to_pylist() for name in ("n_distinct", "places", "counts"))):
-            at, often = np.cumsum(_unpacked(places, n)), _unpacked(counts, n).astype(np.float64)
-            sums.append((*(values[:, at] @ often), likelihood(chances[at].astype(np.float64), often) / np.log(10)))
-        sums = np.array(sums).reshape(-1, 3)
-        n_bytes = np.maximum(texts["n_bytes"].to_numpy(), 1)
-        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": texts["n_tokens"],
-                         "n_known": np.rint(sums[:, 0]).astype(np.int64), "train_tokens": np.full(len(sums), tokens, np.int64),
-                         "base_score": sums[:, 1], "score": sums[:, 2], "bits_per_byte": -sums[:, 2] * np.log2(10) / n_bytes})
-
-    scored = arrow_pass(vocabulary.select("word", "count", *_LEARNED), score, "word binary, count long, model binary")
-    answers = asked.select("block", "place", "word").join(scored, "word").select("block", "place", "count", "model")
-    texts = own_columns(blocks).filter("word is null").select(
-        "block", "doc_id", "held_out", "n_tokens", "n_bytes", "n_distinct", "places", "counts")
+    table = documents.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
+    blocks = written(arrow_pass(table, _blocks, _BLOCK_SCHEMA), "text-blocks")
+    size, tokens = blocks.agg(*(F.coalesce(F.sum(column), F.lit(0)) for column in (F.octet_length("text"), "learned"))).first()
+    bits = max(6, (size // BLOCK_BYTES).bit_length())
+    asked = arrow_pass(blocks, lambda batches: _asked(batches, bits), "block long, part long, keys binary, counts binary")
+    answers = written(asked.groupBy("part").applyInArrow(
+        _answered, "block long, part long, words long, size long, counts binary, others binary"), "context-counts")
+    distinct = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    both = blocks.groupBy("block").cogroup(own_columns(answers).groupBy("block"))
+    found = (blocks.filter("learned > 0").groupBy("block").cogroup(own_columns(answers).groupBy("block"))
+             .applyInArrow(_learn, "parameter long, value double")
+             .groupBy("parameter").agg(F.sum("value").alias("value")).orderBy("parameter").toPandas()["value"].to_numpy())
+    if not len(found):
+        found = np.zeros(_WEIGHTS + 16 * LEVELS + 1)
+    weights = (found[:_WEIGHTS] / max(1.0, found[-1])).reshape(PREDICTORS + 1, GATES, 8).astype(np.float32)  # the mean over blocks, by their bytes
+    right, times = found[_WEIGHTS:-1].reshape(2, -1)
+    refined = (right + 20 / (1 + np.exp(-np.tile(np.arange(LEVELS), 8) / 2))) / (times + 20)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(texts, answers)
+        log_p = np.zeros(len(block.text))
+        tables = block.odds(own_out=False)
+        for part in range(0, len(log_p), CHUNK):
+            now = slice(part, part + CHUNK)
+            inputs, gate = block.inputs(now, *tables)
+            chance, likelier, step = _mixed(inputs, weights, gate)
+            often = refined[step]
+            chance = np.clip((chance + np.where(likelier, often, 1 - often)) / 2, 1e-6, 1 - 1e-6)
+            log_p[now] = np.log10(chance).sum(axis=1)
+        ends = block.text == _SPACE
+        count = np.where(ends, block.counts[block.places[WORD]], 0)
+        base = np.where(ends, np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1))), 0)
+        n_tokens, n_known, base_score, total = (np.add.reduceat(values, block.begins)
+                                                for values in (ends.astype(np.int64), (count > 0).astype(np.int64), base, log_p))
+        return pa.table({"doc_id": pa.array(block.ids, pa.int64()), "held_out": block.held_out, "n_tokens": n_tokens,
+                         "n_known": n_known, "train_tokens": np.full(len(total), tokens, np.int64), "base_score": base_score,
+                         "score": total, "bits_per_byte": -total * np.log2(10) / np.maximum(block.n_bytes, 1)})
+
     ship_package(documents.sparkSession)
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-               "score double, bits_per_byte double")
+    return both.applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                    "base_score double, score double, bits_per_byte double")

@@ -55,3 +55,17 @@ def test_every_byte_of_a_long_word_counts(spark):
     score = {r.doc_id: r.score for r in text_scores(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert score[held_out[1]] < 6 * score[held_out[0]] < 0
     assert -math.inf < score[held_out[2]] < score[held_out[0]]
+
+
+def test_word_order_counts(spark):
+    # Made-up texts: every sentence has its words in one order.
+    rng = random.Random(7)
+    sentences = ["the old boat crossed a wide river", "green birds sing before early light", "my uncle sells fresh bread daily"]
+    rows = [(i, " ".join(rng.choice(sentences) for _ in range(6)), "en") for i in range(300)]
+    fluent = " ".join(sentences * 2)
+    shuffled = " ".join(rng.sample(fluent.split(), len(fluent.split())))
+    rows += [(None, fluent, "en"), (None, shuffled, "en")]  # held out
+    found = text_scores(spark.createDataFrame(rows, "doc_id long, text string, lang string")).filter("doc_id is null").collect()
+    scores, bases = sorted(r.score for r in found), [r.base_score for r in found]
+    assert math.isclose(*bases, rel_tol=1e-9)
+    assert scores[0] < 2 * scores[1] < 0
