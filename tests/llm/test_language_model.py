@@ -8,7 +8,10 @@ import re
 import zlib
 from collections import Counter
 
-from postpulse.llm.language_model import text_scores
+import numpy as np
+import pyarrow as pa
+
+from postpulse.llm.language_model import _answered, text_scores
 
 
 def tokens_of(text: str | None) -> list[str]:
@@ -69,3 +72,14 @@ def test_word_order_counts(spark):
     scores, bases = sorted(r.score for r in found), [r.base_score for r in found]
     assert math.isclose(*bases, rel_tol=1e-9)
     assert scores[0] < 2 * scores[1] < 0
+
+
+def test_context_counts_stay_apart():
+    # Many more contexts than fit into a table of a fixed size: each keeps its own count.
+    n = 300_000
+    keys = np.arange(1, n + 1, dtype=np.uint64) << np.uint64(20) | np.uint64(97)
+    counts = np.arange(n) % 200 + 1
+    found = _answered(pa.table({"block": [0], "part": [0], "keys": [keys.tobytes()],
+                                "counts": pa.array([counts.astype("<u1").tobytes()])}))
+    assert found["counts"][0].as_py() == counts.astype("<u1").tobytes()
+    assert not any(found["others"][0].as_py())
