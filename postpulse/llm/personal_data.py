@@ -15,7 +15,16 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])"
+# Lengths of account numbers by country. They tell where a number printed in groups ends.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_GROUPED = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])"
+                    for length, countries in IBAN_LENGTHS.items())
+IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_GROUPED}|[A-Z0-9]{{15,34}}(?![A-Za-z0-9]))"
 LOCAL_PHONE = r"(?<![0-9+.-])[0-9](?:[\x20()-]?[0-9]){7,11}(?![0-9.-])"
 
 # Words that make a kind of data likelier when they stand shortly before it.
@@ -65,26 +74,30 @@ def _confirmed(kind: str, value: Column) -> Column:
     if kind == "phone":
         return n.between(8, 15)
     if kind == "iban":
-        return passes_mod_97(value)
+        return passes_mod_97(F.translate(value, " ", ""))
     return F.lit(True)
 
 
 def matches(gaps: Column, values: Column) -> Column:
-    """Start, end, value and preceding text of each match, from the texts between and of the matches.
+    """Start, end, value and the last characters before each match, from the texts between and of the matches.
 
     Positions count characters from 0; the end is exclusive.
     """
     nothing = F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string>>)")
 
+    last = lambda text: F.when(F.length(text) > CONTEXT_CHARACTERS, F.substring(text, -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)).otherwise(text)
+
     def add(found: Column, pair: Column) -> Column:
+        before = last(F.concat(found["tail"], pair["gap"]))
         start = found["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["gap"].alias("before"))
-        return F.struct(end.alias("at"), F.when(pair["value"].isNull(), found["spans"]).otherwise(
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        tail = last(F.concat(before, F.coalesce(pair["value"], F.lit(""))))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.when(pair["value"].isNull(), found["spans"]).otherwise(
             F.concat(found["spans"], F.array(span))).alias("spans"))
 
     pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda found: found["spans"])
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), nothing.alias("spans")), add, lambda found: found["spans"])
 
 
 def with_matches(table: DataFrame, text_col: str, patterns: dict[str, str]) -> DataFrame:
@@ -102,7 +115,7 @@ def with_matches(table: DataFrame, text_col: str, patterns: dict[str, str]) -> D
 def _scored(kind: str) -> Column:
     """Confirmed spans of one kind with their scores."""
     def span(m: Column) -> Column:
-        near = F.substring(m["before"], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS).rlike(CONTEXT[kind])
+        near = m["before"].rlike(CONTEXT[kind])
         score = F.lit(SCORES[kind]) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), score.alias("score"))
 
@@ -126,8 +139,8 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     patterns = {"__email": EMAIL, "__ip": IP, "__card": CARD, "__phone": PHONE, "__iban": IBAN, "__local_phone": LOCAL_PHONE}
     table = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("__text"))
     scored = with_matches(table, "__text", patterns).select("doc_id", *(_scored(kind).alias(kind) for kind in CONTEXT))
-    joined = scored.select("*", F.concat(*BASE).alias("base"))
-    alone = F.filter("local_phone", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    joined = scored.select("*", F.concat(*BASE).alias("base"), F.concat(*BASE, "iban").alias("others"))
+    alone = F.filter("local_phone", lambda s: ~F.exists("others", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     result = joined.select("*", F.concat("base", "iban", alone).alias("every"))
     return result.select(
         "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE),

@@ -62,3 +62,16 @@ def test_added_spans_and_odd_rows(spark):
     found = sorted((r.doc_id, r.spans, r.scores) for r in personal_data(table).collect())
     assert found == [(1, "iban:5:27", "1.0"), (2, "", ""), (3, "local_phone:5:16", "0.5"), (4, "", ""), (5, "", ""), (5, "", "")]
     assert personal_data(table.limit(0)).count() == 0
+
+
+def test_context_reaches_over_earlier_spans(spark):
+    rows = [(1, "call 030 1234567 or 030 7654321"), (2, "call 030 1234567" + " " * 40 + "030 7654321")]
+    found = sorted((r.doc_id, r.spans) for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(1, "local_phone:5:16,local_phone:20:31"), (2, "local_phone:5:16")]
+
+
+def test_account_numbers_in_groups(spark):
+    rows = [(1, "bank GB82 WEST 1234 5698 7654 32 NOW"), (2, "ES91 2100 0418 4502 0005 1332 PAID"), (3, "GB83 WEST 1234 5698 7654 32"),
+            (4, "GB82 WEST 1234 5698 7654 32 GB82WEST12345698765432")]
+    found = sorted((r.doc_id, r.spans) for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(1, "iban:5:32"), (2, "iban:0:29"), (3, ""), (4, "iban:0:27,iban:28:50")]
