@@ -41,11 +41,10 @@ def text_features(text: bytes) -> list[float]:
     n = max(1, len(words))
     lengths = list(map(len, words))
     lines = [line for line in text.split(b"\n") if line]
-    some = words[:: max(1, n // 2000)]
     return [np.log1p(len(text)), np.log1p(len(words)), sum(lengths) / n, max(lengths, default=0),
             len(set(words)) / n, *shares, len(lines), len(text) / max(1, len(lines)),
             len(set(lines)) / max(1, len(lines)), len(zlib.compress(text, 1)) / size,
-            sum(k < 4 for k in lengths) / n, sum(map(bytes.isupper, some)) / max(1, len(some)),
+            sum(k < 4 for k in lengths) / n, sum(map(bytes.isupper, words)) / n,
             sum(line[-1:] in b".!?" for line in lines) / max(1, len(lines))]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from postpulse.llm.quality import keep_good, quality_scores
+from postpulse.llm.quality import FEATURES, keep_good, quality_scores, text_features
 
 
 def rows_of_two_kinds() -> tuple[list, list]:
@@ -39,3 +39,8 @@ def test_odd_rows(spark):
     assert len(quality_scores(docs, labels).collect()) == 5
     assert len(quality_scores(docs, labels.limit(0)).collect()) == 5
     assert quality_scores(docs.limit(0), labels).count() == 0
+
+
+def test_capital_words_of_long_texts():
+    text = b"NAME of an item " * 2000
+    assert text_features(text)[FEATURES.index("capital_words")] == 0.25
