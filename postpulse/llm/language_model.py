@@ -275,7 +275,7 @@ def text_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     table = documents.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
     blocks = written(arrow_pass(table, _blocks, _BLOCK_SCHEMA), "text-blocks")
     size, tokens = blocks.agg(*(F.coalesce(F.sum(column), F.lit(0)) for column in (F.octet_length("text"), "learned"))).first()
-    bits = max(6, (size // BLOCK_BYTES).bit_length())
+    bits = max(11, (size // BLOCK_BYTES).bit_length())  # many parts keep rows small, as Spark reads thousands at a time
     asked = arrow_pass(blocks, lambda batches: _asked(batches, bits), "block long, part long, keys binary, counts binary")
     answers = written(asked.groupBy("part").applyInArrow(
         _answered, "block long, part long, words long, size long, counts binary, others binary"), "context-counts")
