@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.llm.contamination import benchmark_overlap
 from postpulse.llm.credentials import secrets
+from postpulse.llm.divergence import source_divergence
+from postpulse.llm.filter_audit import filter_interactions
 from postpulse.llm.language_model import text_scores
 from postpulse.llm.personal_data import EMAIL, personal_data
 from postpulse.llm.pieces import encode_documents
 from postpulse.llm.quality import quality_scores
 from postpulse.llm.repeated_lines import without_repeats
+from postpulse.llm.sharding import shard_documents
 from postpulse.llm.simhash import near_duplicates
 from postpulse.llm.token_counts import counts_after_redaction
 from postpulse.llm.top_k import nearest
@@ -66,3 +70,26 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, as it is and with its e-mail addresses masked."""
     return counts_after_redaction(read_table(spark, tables_dir, "documents"), EMAIL, "<email>")
+
+
+SHARDS = 16
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard for every document, so that 16 shards have nearly the same number of bytes.
+
+    ``law`` says that bytes are balanced. ``grown_shard`` is null, as one more shard would move any document.
+    """
+    return shard_documents(read_table(spark, tables_dir, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_term_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each source differ from those of the other sources of its language."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in each of their orders, by source."""
+    return filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
