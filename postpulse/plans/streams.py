@@ -9,6 +9,7 @@ file stream and a processing-time trigger instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.config import BATCH_INTERVAL, POLL_MAX_ENVELOPES
 from postpulse.operators import counts as C
@@ -16,7 +17,8 @@ from postpulse.operators.heavy_hitters import heavy_hitters
 from postpulse.session import pin_utc, run_dir
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.streaming import jobs as J
-from postpulse.streaming.sinks import Sink, read_batches, write_batch
+from postpulse.streaming.sinks import Sink, read_batches, read_messages, write_messages
+from postpulse.streaming.windows import envelopes
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,14 +109,12 @@ def dashboard_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_count_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(topic, batch_start, value): one JSON envelope per count topic and 800 ms window."""
+    """(topic, batch_start, value): one JSON envelope per count topic and 800 ms window that holds a post."""
     pin_utc(spark)
-    posts = read_table(spark, tables_dir, "posts")
-    counts = J.windowed_counts(posts, _stop(spark, tables_dir), BATCH_INTERVAL)
-    sink = Sink(f"{run_dir(spark, 'count-envelopes')}/envelopes", "json")
-    write_batch(J.envelopes_for(counts, posts, BATCH_INTERVAL), sink, 0)
-    return spark.read.schema("topic string, batch_start timestamp, value string").json(sink.path) \
-        .drop("batch_id")
+    counts = J.windowed_counts(read_table(spark, tables_dir, "posts"), _stop(spark, tables_dir), BATCH_INTERVAL)
+    sink = Sink(f"{run_dir(spark, 'count-envelopes')}/envelopes")
+    write_messages(envelopes(counts), sink, 0)
+    return read_messages(spark, sink).select("topic", F.col("key").cast("timestamp").alias("batch_start"), "value")
 
 
 # Heavy hitters: report words with at least 0.1% of all occurrences, error below 0.05%.

@@ -36,12 +36,20 @@ def _is_number(t: Column) -> Column:
 def parse_alone(text: str) -> Column:
     """The JSON value that a column's text holds, or null if anything else stands with it.
 
-    The parser stops after the first value, so the text is parsed within an object and
-    within a list: only a single value fits into both.
+    The parser stops after the first value, so the text is parsed as the first element of a
+    list whose second is its hash. Only with a single value does the hash come second.
     """
-    within = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(text), F.lit("}")))
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    return F.when(listed.isNotNull(), F.try_variant_get(within, "$.v", "variant"))
+    def listed(value: Column) -> Column:
+        mark = F.xxhash64(value)
+        text = F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]"))
+        return F.struct(mark.alias("mark"), F.try_parse_json(text).alias("list"))
+
+    def first(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed["list"], "$[1]", "bigint") == parsed["mark"],
+                      F.try_variant_get(parsed["list"], "$[0]", "variant"))
+
+    # As functions of an element, they hold the text once, however often a query refers to the value.
+    return F.transform(F.transform(F.array(text), listed), first)[0]
 
 
 def distinct_messages(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY,

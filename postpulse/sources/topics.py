@@ -19,9 +19,6 @@ from postpulse.sources.tables import stream_parquet
 POST_TOPIC = "test"
 RESULT_TOPIC = "result"
 
-ENRICHED_SCHEMA = ("tweet string, length int, polarity double, sentiment string, recv_time string, "
-                   "fetched_at string")
-
 
 def read_topic(spark: SparkSession, topics: str | Sequence[str], *, source: str = "kafka",
                path: str | None = None, options: dict | None = None,
@@ -61,15 +58,3 @@ def read_post_stream(spark: SparkSession, **kwargs) -> DataFrame:
 def read_count_envelope_stream(spark: SparkSession, **kwargs) -> DataFrame:
     """The four count topics, as raw envelopes with their topic."""
     return read_topic(spark, list(COUNT_TOPICS.values()), **kwargs)
-
-
-def decode_enriched(messages: DataFrame) -> DataFrame:
-    """Enriched rows from their JSON messages; rows that do not parse are dropped."""
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("value")).startswith("OBJECT"), F.lit(False))
-    parsed = messages.where(is_object).select("*", F.from_json("value", ENRICHED_SCHEMA).alias("_r"))
-    return parsed.select(*[c for c in messages.columns if c != "value"], "_r.*")
-
-
-def read_enriched_stream(spark: SparkSession, **kwargs) -> DataFrame:
-    """The enriched topic the stream job publishes, decoded."""
-    return decode_enriched(read_topic(spark, RESULT_TOPIC, **kwargs))

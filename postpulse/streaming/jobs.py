@@ -10,54 +10,37 @@ job's table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.config import (BATCH_INTERVAL, COUNT_TOPICS, EXCLUDED_HASHTAGS, FEED_SIZE,
-                              TOP_K_BY_TOPIC)
+from postpulse.config import BATCH_INTERVAL, EXCLUDED_HASHTAGS, FEED_SIZE, TOP_K_BY_TOPIC
 from postpulse.functions.sentiment import sentiment_label, signed_polarity
 from postpulse.functions.text import clean_training_text, text_length
-from postpulse.functions.times import clock_of_day, render_created_at, render_iso, render_recv_time
+from postpulse.functions.times import clock_of_day, render_created_at, render_iso
 from postpulse.ml.models import positive_probability
 from postpulse.operators import counts as C
 from postpulse.operators import leaderboard as L
 from postpulse.operators import statuses as S
 from postpulse.operators.lists import drop_listed
 from postpulse.sources import messages as M
-from postpulse.streaming.runner import start
-from postpulse.streaming.sinks import Sink, latest_snapshot, read_batches, read_snapshot, write_batch
+from postpulse.sources.topics import POST_TOPIC
+from postpulse.streaming.offsets import start_once
+from postpulse.streaming.results import enriched_messages
+from postpulse.streaming.runner import Job, start
+from postpulse.streaming.sinks import Sink, read_batches, read_messages, write_batch, write_messages
+from postpulse.streaming.tables import SnapshotTable, TotalsTable
+from postpulse.streaming.windows import CLOSE_DELAY, WindowEnvelopes
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("counter", T.StringType()), T.StructField("batch_start", T.TimestampType()),
     T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
 
 
-@dataclass
-class Job:
-    """Started streaming queries and the folder holding their outputs and checkpoints."""
-
-    queries: list[StreamingQuery]
-    out: str
-
-    def wait(self) -> "Job":
-        for q in self.queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
-        return self
-
-    def stop(self) -> None:
-        for q in self.queries:
-            q.stop()
-
-
-def _sink(out: str, name: str, fmt: str = "parquet") -> Sink:
-    return Sink(f"{out}/{name}", fmt)
+def _sink(out: str, name: str) -> Sink:
+    return Sink(f"{out}/{name}")
 
 
 def windowed_counts(posts: DataFrame, stop_words, interval: str = BATCH_INTERVAL,
@@ -147,35 +130,25 @@ def read_hourly_sentiment(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- running totals ------------------------------------------------------------------------
 
+def _running_totals(spark: SparkSession, out: str) -> TotalsTable:
+    return TotalsTable(spark, f"{out}/totals", ("counter", "key"), "counter string, key string, n bigint")
+
+
 def running_counts_job(posts: DataFrame, stop_words, out: str, trigger: dict | None = None) -> Job:
-    """Totals since the start per (counter, key), kept in the checkpointed state store.
+    """Totals since the start per (counter, key): each batch adds the counts of its own rows.
 
-    Update mode emits only the keys a batch changed; they are appended with the batch id,
-    and the current table is the latest total of each key.
+    The table of totals is the only state, so nothing is kept twice.
     """
-    # Stop words go before counting, so that no state is kept for them.
-    pairs = drop_listed(C.counter_pairs(posts), "key", stop_words, only=F.col("counter") == "word")
-    totals = pairs.groupBy("counter", "key").agg(F.count("*").alias("n"))
-    sink = _sink(out, "updates")
+    totals = _running_totals(posts.sparkSession, out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, sink, batch_id)
-
-    return Job([start(totals, f"{out}/checkpoint", batch=batch, output_mode="update", trigger=trigger)], out)
+        totals.add(C.all_counts(df, stop_words), batch_id)
 
-
-TOTALS_SCHEMA = T.StructType([T.StructField("counter", T.StringType()), T.StructField("key", T.StringType()),
-                              T.StructField("n", T.LongType())])
-
-
-def latest_totals(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest row of each key in an update log (highest batch id wins)."""
-    return updates.groupBy(*keys).agg(F.max_by("n", "batch_id").alias("n"))
+    return Job([start(posts, f"{out}/checkpoint", batch=batch, trigger=trigger)], out, [totals])
 
 
 def read_running_counts(spark: SparkSession, out: str) -> DataFrame:
-    updates = read_batches(spark, _sink(out, "updates"), TOTALS_SCHEMA)
-    return latest_totals(updates, ("counter", "key")).select("counter", "key", "n")
+    return _running_totals(spark, out).read().select("counter", "key", "n")
 
 
 # ---- rolling feed ---------------------------------------------------------------------------
@@ -189,26 +162,23 @@ FEED_SCHEMA = T.StructType([
 def rolling_feed_job(posts: DataFrame, out: str, n: int = FEED_SIZE, trigger: dict | None = None) -> Job:
     """Keep the n newest posts: each batch merges its rows with the kept ones and keeps n.
 
-    The kept rows are a snapshot per batch id, built from the previous batch's snapshot,
-    so a replayed batch rebuilds the same snapshot. Each task keeps only its own n best
-    rows before the final pick (TakeOrderedAndProject).
+    Each task keeps only its own n best rows before the final pick (TakeOrderedAndProject).
     """
-    sink = _sink(out, "snapshots")
-    spark = posts.sparkSession
+    feed = SnapshotTable(posts.sparkSession, f"{out}/feed", FEED_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.select("post_id", F.col("text").alias("tweet"), text_length("text").alias("length"),
                          "polarity", sentiment_label("polarity").alias("sentiment"),
                          F.col("fetched_at").alias("fetched_ts"))
-        kept = read_snapshot(spark, sink, batch_id - 1, FEED_SCHEMA)
+        kept = feed.before(batch_id)
         newest = kept.unionByName(rows).orderBy(F.col("fetched_ts").desc(), F.col("post_id").desc()).limit(n)
-        write_batch(newest, sink, batch_id)
+        feed.replace(newest, batch_id)
 
     return Job([start(posts, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
 
 
 def read_rolling_feed(spark: SparkSession, out: str) -> DataFrame:
-    kept = latest_snapshot(spark, _sink(out, "snapshots"), FEED_SCHEMA)
+    kept = SnapshotTable(spark, f"{out}/feed", FEED_SCHEMA).read()
     order = [F.col("fetched_ts").desc(), F.col("post_id").desc()]
     return kept.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "post_id", "tweet", "length", "polarity", "sentiment",
@@ -217,118 +187,94 @@ def read_rolling_feed(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- leaderboards ---------------------------------------------------------------------------
 
-LEADER_SCHEMA = L.RESULT_SCHEMA
-
-
 def bounded_leaderboard_job(envelopes: DataFrame, out: str, envelopes_per_step: int = 1,
                             k_by_topic: dict | None = None, trigger: dict | None = None) -> Job:
-    """The lossy leaderboard: each batch folds its envelopes, in offset order, into the kept rows."""
-    sink = _sink(out, "snapshots")
-    spark = envelopes.sparkSession
+    """The lossy leaderboard: each batch folds its envelopes, in offset order, into the kept rows.
+
+    A step of several envelopes that a batch leaves unfinished goes on in the next one, so the
+    result does not depend on how the stream is cut into batches.
+    """
+    board = SnapshotTable(envelopes.sparkSession, f"{out}/board", L.BOARD_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = M.parse_envelopes(df, keep=("topic", "kafka_offset"))
-        kept = read_snapshot(spark, sink, batch_id - 1, LEADER_SCHEMA)
-        carried = kept.select("topic", F.lit(-1).cast("long").alias("kafka_offset"), "key", "n",
-                              F.lit(True).alias("is_pair"))
-        pairs = carried.unionByName(L.envelope_pairs(parsed))
-        write_batch(L.fold_envelopes(pairs, k_by_topic, envelopes_per_step=envelopes_per_step), sink, batch_id)
+        folded = L.fold_envelopes(board.before(batch_id), parsed, k_by_topic, envelopes_per_step=envelopes_per_step)
+        board.replace(folded, batch_id)
 
     return Job([start(envelopes, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
 
 
-def read_leaderboard(spark: SparkSession, out: str) -> DataFrame:
-    return latest_snapshot(spark, _sink(out, "snapshots"), LEADER_SCHEMA).select("topic", "rank", "key", "n")
+def read_leaderboard(spark: SparkSession, out: str, k_by_topic: dict | None = None) -> DataFrame:
+    return L.ranked(SnapshotTable(spark, f"{out}/board", L.BOARD_SCHEMA).read(), k_by_topic)
+
+
+def _topic_totals(spark: SparkSession, out: str) -> TotalsTable:
+    return TotalsTable(spark, f"{out}/totals", ("topic", "key"), "topic string, key string, n bigint")
 
 
 def dashboard_leaderboards_job(envelopes: DataFrame, out: str, trigger: dict | None = None) -> Job:
     """Running totals per (topic, key) from the count envelopes, with a rejects output.
 
-    Two queries share the source: a stateful sum in update mode (totals live in the
-    checkpointed state store; each batch appends the keys it changed, idempotent by
-    batch id) and a stateless one routing envelopes that do not parse to ``rejects``.
+    Each batch is parsed once; envelopes that do not parse go to ``rejects``.
     """
-    parsed = M.parse_envelopes(envelopes, keep=("topic", "kafka_partition", "kafka_offset"))
-    totals = (parsed.where("valid").select("topic", F.explode("pairs").alias("p"))
-              .groupBy("topic", F.col("p.key").alias("key")).agg(F.sum("p.n").cast("long").alias("n")))
-    rejects = parsed.where(~F.col("valid")).select("topic", "kafka_partition", "kafka_offset", "value")
-    totals_sink, rejects_sink = _sink(out, "totals"), _sink(out, "rejects")
-
-    def write_totals(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, totals_sink, batch_id)
-
-    def write_rejects(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, rejects_sink, batch_id)
-
-    return Job([start(totals, f"{out}/checkpoint-totals", batch=write_totals, output_mode="update",
-                      trigger=trigger),
-                start(rejects, f"{out}/checkpoint-rejects", batch=write_rejects, trigger=trigger)], out)
+    totals, rejects = _topic_totals(envelopes.sparkSession, out), _sink(out, "rejects")
 
+    def batch(df: DataFrame, batch_id: int) -> None:
+        parsed = M.parse_envelopes(df, keep=("topic", "kafka_partition", "kafka_offset")).persist()
+        pairs = parsed.where("valid").select("topic", F.explode("pairs").alias("p"))
+        totals.add(pairs.groupBy("topic", F.col("p.key").alias("key")).agg(F.sum("p.n").alias("n")), batch_id)
+        write_batch(parsed.where(~F.col("valid")).select("topic", "kafka_partition", "kafka_offset", "value"),
+                    rejects, batch_id)
+        parsed.unpersist()
 
-TOTALS_BY_TOPIC = T.StructType([T.StructField("topic", T.StringType()), T.StructField("key", T.StringType()),
-                                T.StructField("n", T.LongType())])
+    return Job([start(envelopes, f"{out}/checkpoint", batch=batch, trigger=trigger)], out, [totals])
 
 
 def read_dashboard_leaderboards(spark: SparkSession, out: str) -> DataFrame:
-    totals = latest_totals(read_batches(spark, _sink(out, "totals"), TOTALS_BY_TOPIC), ("topic", "key"))
+    totals = _topic_totals(spark, out).read()
     return C.top_k_per_counter(totals.withColumnRenamed("topic", "counter"), TOP_K_BY_TOPIC) \
         .withColumnRenamed("counter", "topic").select("topic", "rank", "key", "n")
 
 
 # ---- live analytics, landing and feed over the post topic -------------------------------------
 
-def deduplicated(messages: DataFrame, delay: str | None) -> DataFrame:
-    """Drop messages captured twice (same partition and offset).
-
-    With ``delay`` the de-duplication state is bounded by a watermark on the broker
-    time; without it every key is remembered (exact, but state grows with the topic).
-    """
-    if delay:
-        return messages.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(list(M.MESSAGE_KEY))
-    return messages.dropDuplicates(list(M.MESSAGE_KEY))
-
-
 def live_post_analytics_job(messages: DataFrame, stop_words, out: str, interval: str = BATCH_INTERVAL,
-                            dedupe_delay: str | None = None, trigger: dict | None = None,
-                            now=None) -> Job:
+                            dedupe_delay: str | None = None, trigger: dict | None = None, now=None,
+                            result_sink: Sink | None = None, count_sink: Sink | None = None,
+                            close_delay: str = CLOSE_DELAY) -> Job:
     """The stream job: decode, quarantine, count per window, publish enriched rows and envelopes.
 
     The decoded batch is persisted once and feeds all outputs: rejects, enriched rows,
-    per-window counts and one count envelope per topic and window.
+    per-window counts and one count envelope per topic and window, empty windows included.
+    The messages go to ``result_sink`` and ``count_sink``, topics or files under ``out``. A
+    window is published once a post has come that is ``close_delay`` younger.
     """
-    sinks = {name: _sink(out, name, fmt) for name, fmt in
-             (("rejects", "parquet"), ("enriched", "text"), ("counts", "parquet"), ("envelopes", "json"))}
+    rejects, counts_sink = _sink(out, "rejects"), _sink(out, "counts")
+    result_sink, count_sink = result_sink or _sink(out, "enriched"), count_sink or _sink(out, "envelopes")
+    windows = WindowEnvelopes(messages.sparkSession, f"{out}/open-windows", interval, close_delay)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = M.parse_post_messages(df).persist()
-        write_batch(M.rejected_messages(parsed), sinks["rejects"], batch_id)
-        posts = parsed.where("valid")
-        stamp = now if now is not None else F.current_timestamp()
-        enriched = posts.select(F.to_json(F.struct(
-            F.col("text").alias("tweet"), text_length("text").alias("length"), "polarity",
-            sentiment_label("polarity").alias("sentiment"), render_recv_time(stamp).alias("recv_time"),
-            F.col("fetched_at_text").alias("fetched_at")), {"ignoreNullFields": "false"}).alias("value"))
-        write_batch(enriched, sinks["enriched"], batch_id)
-        counts = windowed_counts(posts, stop_words, interval).persist()
-        write_batch(counts, sinks["counts"], batch_id)
-        write_batch(envelopes_for(counts, posts, interval), sinks["envelopes"], batch_id)
+        write_batch(M.rejected_messages(parsed), rejects, batch_id)
+        write_messages(enriched_messages(parsed, now), result_sink, batch_id)
+        counts = windowed_counts(parsed.where("valid"), stop_words, interval).persist()
+        write_batch(counts, counts_sink, batch_id)
+        closed, still_open = windows.close(counts, batch_id)
+        write_messages(closed, count_sink, batch_id)
+        windows.keep(still_open, batch_id)
         counts.unpersist()
         parsed.unpersist()
 
-    stream = deduplicated(messages, dedupe_delay)
-    return Job([start(stream, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
+    return Job([start_once(messages, out, batch, dedupe_delay, trigger)], out)
 
 
-def envelopes_for(counts: DataFrame, posts: DataFrame, interval: str = BATCH_INTERVAL) -> DataFrame:
-    """(topic, batch_start, value): one envelope per topic for every window holding a post."""
-    windows = posts.select(F.window("fetched_at", interval).start.alias("batch_start")).distinct()
-    topics = F.array(*[F.lit(t) for t in COUNT_TOPICS.values()])
-    grid = windows.select("batch_start", F.explode(topics).alias("topic"))
-    topic_of = F.create_map(*[x for c, t in COUNT_TOPICS.items() for x in (F.lit(c), F.lit(t))])
-    packed = M.pack_envelopes(counts.withColumn("topic", topic_of[F.col("counter")]),
-                              by=("topic", "batch_start"))
-    return grid.join(packed, ["topic", "batch_start"], "left").select(
-        "topic", "batch_start", F.coalesce("value", F.lit('{"data":[]}')).alias("value"))
+def read_envelopes(spark: SparkSession, out: str, interval: str = BATCH_INTERVAL) -> DataFrame:
+    """(topic, key, value): one envelope a topic for every window from the first post to the last.
+
+    Windows that are still open are given as they are now.
+    """
+    now_open = WindowEnvelopes(spark, f"{out}/open-windows", interval).still_open().drop("batch_start")
+    return read_messages(spark, _sink(out, "envelopes")).unionByName(now_open)
 
 
 def read_live_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -347,25 +293,21 @@ def land_post_messages_job(messages: DataFrame, out: str, dedupe_delay: str | No
         write_batch(M.rejected_messages(parsed), rejects, batch_id)
         parsed.unpersist()
 
-    stream = deduplicated(messages, dedupe_delay)
-    return Job([start(stream, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
+    return Job([start_once(messages, out, batch, dedupe_delay, trigger)], out)
 
 
 def dashboard_feed_job(messages: DataFrame, out: str, n: int = FEED_SIZE, dedupe_delay: str | None = None,
                        trigger: dict | None = None) -> Job:
     """The feed table: the n newest valid messages, replaced after each batch."""
-    sink = _sink(out, "snapshots")
-    spark = messages.sparkSession
+    feed = SnapshotTable(messages.sparkSession, f"{out}/feed", DASH_FEED_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         posts = M.parse_post_messages(df).where("valid").select(
             *M.MESSAGE_KEY, F.col("text").alias("tweet"), "polarity", "fetched_at", "fetched_at_text")
-        kept = read_snapshot(spark, sink, batch_id - 1, DASH_FEED_SCHEMA)
         order = [F.col("fetched_at").desc(), F.col("kafka_partition").desc(), F.col("kafka_offset").desc()]
-        write_batch(kept.unionByName(posts).orderBy(*order).limit(n), sink, batch_id)
+        feed.replace(feed.before(batch_id).unionByName(posts).orderBy(*order).limit(n), batch_id)
 
-    stream = deduplicated(messages, dedupe_delay)
-    return Job([start(stream, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
+    return Job([start_once(messages, out, batch, dedupe_delay, trigger)], out)
 
 
 DASH_FEED_SCHEMA = T.StructType([
@@ -375,7 +317,7 @@ DASH_FEED_SCHEMA = T.StructType([
 
 
 def read_dashboard_feed(spark: SparkSession, out: str, now=None) -> DataFrame:
-    kept = latest_snapshot(spark, _sink(out, "snapshots"), DASH_FEED_SCHEMA)
+    kept = SnapshotTable(spark, f"{out}/feed", DASH_FEED_SCHEMA).read()
     stamp = now if now is not None else F.current_timestamp()
     return kept.select(*M.MESSAGE_KEY, "tweet", signed_polarity("polarity").alias("polarity"),
                        F.substring_index("fetched_at_text", "T", -1).alias("fetched_at"),
@@ -402,23 +344,26 @@ def scored(posts: DataFrame, model: PipelineModel, text_col: str = "text", clean
     return out.select(*[F.col(renamed[c]).alias(c) for c in cols], positive_probability().alias("polarity"))
 
 
-def publish_scored_posts_job(statuses: DataFrame, model: PipelineModel, out: str,
+def publish_scored_posts_job(statuses: DataFrame, model: PipelineModel, out: str, sink: Sink | None = None,
                              trigger: dict | None = None) -> Job:
     """The producer: tracking filter, flatten, score, and publish one JSON message per post.
 
+    Messages go to ``sink``, a topic or files under ``out``, with the post's id as their key.
+
     The saved model is applied inside each micro-batch (it is never refitted); nulls are
     written out so every message carries every field.
     """
     posts = S.flatten_statuses(S.track_filter(statuses)).withColumn("fetched_at", F.current_timestamp())
-    sink = _sink(out, "messages", "text")
+    sink = sink or _sink(out, "messages")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         record = F.struct(F.col("post_id").alias("id"), "text",
                           render_created_at("created_at").alias("created_at"),
                           render_iso("fetched_at").alias("fetched_at"), "geo", "coordinates", "hashtags",
                           "user_location", "polarity")
-        msgs = scored(df, model).select(F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
-        write_batch(msgs, sink, batch_id)
+        write_messages(scored(df, model).select(
+            F.lit(POST_TOPIC).alias("topic"), F.col("post_id").alias("key"),
+            F.to_json(record, {"ignoreNullFields": "false"}).alias("value")), sink, batch_id)
 
     return Job([start(posts, f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
 
@@ -429,7 +374,6 @@ PUBLISHED_SCHEMA = ("id bigint, text string, created_at string, fetched_at strin
 
 
 def read_published(spark: SparkSession, out: str) -> DataFrame:
-    raw = spark.read.text(f"{out}/messages")
-    return raw.select(F.from_json("value", PUBLISHED_SCHEMA).alias("m")).select(
+    return read_messages(spark, _sink(out, "messages")).select(F.from_json("value", PUBLISHED_SCHEMA).alias("m")).select(
         F.col("m.id").alias("post_id"), "m.text", "m.created_at", "m.fetched_at", "m.geo", "m.coordinates",
         "m.hashtags", "m.user_location", "m.polarity")

@@ -9,10 +9,10 @@ from postpulse.functions.sentiment import sentiment_label
 from postpulse.functions.text import text_length
 from postpulse.functions.times import render_recv_time
 from postpulse.sources import messages as M
-from postpulse.sources.topics import RESULT_TOPIC
-from postpulse.streaming.jobs import Job, deduplicated
-from postpulse.streaming.runner import start
-from postpulse.streaming.sinks import Sink, read_batches, write_batch
+from postpulse.sources.topics import RESULT_TOPIC, read_topic
+from postpulse.streaming.offsets import start_once
+from postpulse.streaming.runner import Job
+from postpulse.streaming.sinks import Sink, read_messages, write_batch, write_messages
 
 _DATE, _CLOCK = r"^\d{4}-\d{2}-\d{2}", r"\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
@@ -54,6 +54,11 @@ def enriched_posts(parsed: DataFrame) -> DataFrame:
     return parsed.where("valid").drop("raw", "valid")
 
 
+def read_enriched_stream(spark: SparkSession, **kwargs) -> DataFrame:
+    """The valid messages of the enriched topic as a stream of typed rows."""
+    return enriched_posts(parse_enriched(read_topic(spark, RESULT_TOPIC, **kwargs)))
+
+
 def land_enriched_job(messages: DataFrame, out: str, dedupe_delay: str | None = None,
                       trigger: dict | None = None) -> Job:
     """Lands the topic as a typed table and a table of rejects, each message in one of them, once."""
@@ -65,7 +70,7 @@ def land_enriched_job(messages: DataFrame, out: str, dedupe_delay: str | None =
         write_batch(M.rejected_messages(parsed), rejects, batch_id)
         parsed.unpersist()
 
-    return Job([start(deduplicated(messages, dedupe_delay), f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
+    return Job([start_once(messages, out, batch, dedupe_delay, trigger)], out)
 
 
 def read_landed_enriched(spark: SparkSession, out: str) -> DataFrame:
@@ -73,13 +78,17 @@ def read_landed_enriched(spark: SparkSession, out: str) -> DataFrame:
 
 
 def enriched_messages(parsed: DataFrame, received: Column | None = None) -> DataFrame:
-    """(kafka_partition, kafka_offset, topic, value): the enriched message of each valid post message."""
+    """(kafka_partition, kafka_offset, topic, key, value): the enriched message of each valid post message.
+
+    The key is the post message's partition and offset, such as '2-1017'.
+    """
     received = F.current_timestamp() if received is None else received
     record = F.struct(
         F.col("text").alias("tweet"), text_length("text").alias("length"), "polarity",
         sentiment_label("polarity").alias("sentiment"), render_recv_time(received).alias("recv_time"),
         F.col("fetched_at_text").alias("fetched_at"))
     return parsed.where("valid").select(*M.MESSAGE_KEY, F.lit(RESULT_TOPIC).alias("topic"),
+                                        F.concat_ws("-", *M.MESSAGE_KEY).alias("key"),
                                         F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
 
 
@@ -91,12 +100,15 @@ def publish_enriched_job(messages: DataFrame, out: str, sink: Sink | None = None
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = M.parse_post_messages(df).persist()
-        write_batch(enriched_messages(parsed), sink, batch_id)
+        write_messages(enriched_messages(parsed), sink, batch_id)
         write_batch(M.rejected_messages(parsed), rejects, batch_id)
         parsed.unpersist()
 
-    return Job([start(deduplicated(messages, dedupe_delay), f"{out}/checkpoint", batch=batch, trigger=trigger)], out)
+    return Job([start_once(messages, out, batch, dedupe_delay, trigger)], out)
 
 
 def read_enriched_messages(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, Sink(f"{out}/messages")).select(*M.MESSAGE_KEY, "topic", "value")
+    """(kafka_partition, kafka_offset, topic, value): the published messages, by the post message they come from."""
+    source = F.split("key", "-")
+    return read_messages(spark, Sink(f"{out}/messages")).select(
+        source[0].cast("int").alias("kafka_partition"), source[1].cast("bigint").alias("kafka_offset"), "topic", "value")

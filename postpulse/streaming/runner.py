@@ -1,12 +1,39 @@
-"""Running a streaming job to completion over what has landed (``availableNow``) or forever."""
+"""Running streaming jobs to completion over what has landed (``availableNow``) or forever."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.streaming.tables import TotalsTable
+
+
+@dataclass
+class Job:
+    """Started streaming queries, the folder of their outputs and checkpoints, and the totals they keep."""
+
+    queries: list[StreamingQuery]
+    out: str
+    totals: list[TotalsTable] = field(default_factory=list)
+
+    def wait(self) -> "Job":
+        for q in self.queries:
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise q.exception()
+        for table in self.totals:
+            table.merge()
+        return self
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+        for table in self.totals:
+            table.merge()
+
 
 def start(stream: DataFrame, checkpoint: str, *, batch: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "append", trigger: dict | None = None, name: str | None = None,

@@ -3,8 +3,10 @@
 Structured Streaming may run a micro-batch again after a failure. Every output here is
 written to ``<path>/batch_id=<id>`` with overwrite, so a replayed batch replaces its own
 earlier attempt instead of adding a second copy. Readers see the union of batches.
-Message outputs can instead go to Kafka (at-least-once, with ``batch_id`` carried in
-the rows); the connector jar must be on the classpath for that.
+
+Messages (rows with topic, key and value) can instead go to Kafka, for which the connector
+jar must be on the classpath. Kafka writes are at-least-once: a replayed batch sends its
+messages again, with the same keys, by which readers can drop the repeats.
 """
 
 from __future__ import annotations
@@ -28,21 +30,17 @@ class Sink:
         return f"{self.path}/batch_id={batch_id}"
 
 
-def topic_rows(df: DataFrame, batch_id: int) -> DataFrame:
-    """The rows as Kafka takes them: key, value and, if rows name one, their topic.
-
-    Kafka writes are at-least-once; the batch id as message key lets readers drop
-    a replayed batch's repeats.
-    """
-    topic = ["topic"] if "topic" in df.columns else []
-    return df.select(*topic, F.lit(str(batch_id)).alias("key"), F.col("value").cast("string").alias("value"))
+def write_messages(messages: DataFrame, sink: Sink, batch_id: int) -> None:
+    """Publish one micro-batch's messages (topic, key, value) to Kafka, or as files."""
+    rows = messages.select("topic", F.col("key").cast("string").alias("key"), "value")
+    if sink.format == "kafka":
+        rows.write.format("kafka").options(**sink.options).save()
+    else:
+        write_batch(rows, sink, batch_id)
 
 
 def write_batch(df: DataFrame, sink: Sink, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the same batch overwrites them."""
-    if sink.format == "kafka":
-        topic_rows(df, batch_id).write.format("kafka").options(**sink.options).save()
-        return
     (df.write.mode("overwrite").format(sink.format).options(**sink.options)
      .save(sink.batch_path(batch_id)))
 
@@ -55,17 +53,7 @@ def read_batches(spark: SparkSession, sink: Sink, schema: StructType | None = No
     return reader.load(sink.path)
 
 
-def read_snapshot(spark: SparkSession, sink: Sink, batch_id: int, schema: StructType) -> DataFrame:
-    """The snapshot written by batch ``batch_id`` (empty before the first batch)."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.format(sink.format).schema(schema).load(sink.batch_path(batch_id))
-
-
-def latest_snapshot(spark: SparkSession, sink: Sink, schema: StructType) -> DataFrame:
-    """The snapshot of the highest batch id."""
-    all_batches = read_batches(spark, sink, schema)
-    last = all_batches.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return all_batches.where(F.col("batch_id") == last).drop("batch_id")
+def read_messages(spark: SparkSession, sink: Sink) -> DataFrame:
+    """(topic, key, value): the messages of all batches of a file sink."""
+    return spark.read.format(sink.format).schema("topic string, key string, value string, batch_id long") \
+        .load(sink.path).drop("batch_id")

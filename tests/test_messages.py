@@ -31,6 +31,7 @@ VARIANTS = {
     13: GOOD + "] x",
     14: GOOD + "} x",
     15: f"  {GOOD}\n",
+    16: GOOD.replace('01.250000"', '01.250000\\n"'),
 }
 
 
@@ -54,7 +55,7 @@ def test_decode_flags_and_fields(spark):
 def test_rejects_keep_raw_value(spark):
     parsed = M.parse_post_messages(M.distinct_messages(_messages(spark)))
     rejects = {r.kafka_offset: r.value for r in M.rejected_messages(parsed).collect()}
-    assert rejects[2] == VARIANTS[2] and rejects[4] is None and set(rejects) == {2, 3, 4, 5, 7, 8, 10, 11, 12, 13, 14}
+    assert rejects[2] == VARIANTS[2] and rejects[4] is None and set(rejects) == {2, 3, 4, 5, 7, 8, 10, 11, 12, 13, 14, 16}
 
 
 def test_envelope_validation(spark):

@@ -82,3 +82,38 @@ def test_bounded_leaderboard_matches_brute_force(spark, odd):
 
 def test_poll_leaderboard_matches_brute_force(spark, sf):
     assert _spark_board(ST.poll_merged_leaderboard(spark, sf)) == _brute(_envelopes(spark, sf), 50)
+
+
+def _board_over_batches(spark, envelopes, cuts, per_step, sizes=None):
+    """The board after folding (topic, offset, pairs) in the given number of equal batches."""
+    from postpulse.operators.leaderboard import BOARD_SCHEMA, fold_envelopes, ranked
+
+    board = spark.createDataFrame([], BOARD_SCHEMA)
+    step = -(-len(envelopes) // cuts)
+    for at in range(0, len(envelopes), step):
+        parsed = spark.createDataFrame([(t, o, True, p) for t, o, p in envelopes[at:at + step]],
+                                       "topic string, kafka_offset long, valid boolean, pairs array<struct<key:string,n:bigint>>")
+        folded = fold_envelopes(board, parsed, sizes, 3, per_step)
+        board = spark.createDataFrame(folded.collect(), BOARD_SCHEMA)
+    return _spark_board(ranked(board, sizes, 3))
+
+
+def test_leaderboard_does_not_depend_on_how_the_stream_is_cut(spark):
+    import random
+
+    for seed, low in ((1, 0), (2, -3)):  # the second with negative counts
+        rng = random.Random(seed)
+        envelopes = [(rng.choice(["a", "b"]), k, [(rng.choice([None, "", *"pqrstuvwxyz"]), rng.randrange(low, 6))
+                                                  for _ in range(rng.randrange(7))]) for k in range(60)]
+        for per_step in (1, 7):
+            want = {}
+            for topic in "ab":
+                kept, own = {}, [p for t, _, p in envelopes if t == topic]
+                for k, pairs in enumerate(own, 1):
+                    for key, n in pairs:
+                        kept[key] = kept.get(key, 0) + n
+                    if k % per_step == 0 or k == len(own):
+                        kept = dict(sorted(kept.items(), key=lambda i: (-i[1], i[0] is None, i[0] or ""))[:3])
+                want[topic] = [*kept.items()]
+            for cuts in (1, 3):
+                assert _board_over_batches(spark, envelopes, cuts, per_step, {}) == want

@@ -9,8 +9,9 @@ from postpulse.ml.models import fit_text_model
 from postpulse.plans import training as TR
 from postpulse.session import run_dir
 from postpulse.sources.tables import read_table
-from postpulse.sources.topics import decode_enriched, read_topic
+from postpulse.sources.topics import read_topic
 from postpulse.streaming import jobs as J
+from postpulse.streaming.results import enriched_posts, parse_enriched
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,7 @@ def test_decode_enriched_rows(spark):
         [(0, 1, '{"tweet": "hi", "length": 2, "polarity": 0.7, "sentiment": "Negative", '
                 '"recv_time": "2021-03-01 10:00:00.000001", "fetched_at": "2021-03-01T10:00:00"}'),
          (0, 2, "not json")], "kafka_partition int, kafka_offset long, value string")
-    rows = decode_enriched(msgs).collect()
+    rows = enriched_posts(parse_enriched(msgs)).collect()
     assert len(rows) == 1 and rows[0].tweet == "hi" and rows[0].sentiment == "Negative"
 
 

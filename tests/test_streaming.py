@@ -129,7 +129,7 @@ def test_live_job_counts_each_message_once_across_restart(spark, sf):
     J.live_post_analytics_job(_stream_of(spark, landing, messages), stop, out).wait()
     assert_same(J.read_live_counts(spark, out), sf, LIVE_POST_ANALYTICS)
     rejects = spark.read.parquet(f"{out}/rejects").select("kafka_partition", "kafka_offset").distinct().count()
-    valid = spark.read.text(f"{out}/enriched").count()
+    valid = spark.read.parquet(f"{out}/enriched").count()
     distinct = messages.select("kafka_partition", "kafka_offset").distinct().count()
     assert rejects + valid == distinct
 
