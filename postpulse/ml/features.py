@@ -3,7 +3,7 @@
 * whitespace tokenizer (``RegexTokenizer``), lowercasing optional
 * ``PorterStemmer``: Arrow-batched stemming of token arrays, persistable
 * stop-word removal (``StopWordsRemover``, case-sensitive, after stemming)
-* raw counts (``CountVectorizer`` without a vocabulary cap)
+* raw counts (``CountVectorizer``) over the most frequent terms, a million at most
 * ``SmoothedIDF``: idf = ln((1 + n) / (1 + df)) + 1, then L2 normalisation
 
 Every stage is fitted inside ``Pipeline.fit``, so cross-validation refits the
@@ -33,8 +33,9 @@ from postpulse.session import ship_package
 # Java regex for whitespace runs (same set as the cleaners use).
 TOKEN_GAPS = "[" + WHITESPACE_CLASS + "]+"
 
-# Large enough to hold every distinct term of a corpus; CountVectorizer's default would cap it.
-UNCAPPED_VOCABULARY = 1 << 30
+# Terms of a model at most. A larger corpus keeps its most frequent terms, found by Spark, so
+# that the vocabulary on the driver and a model's weights stay bounded: about 100 MB.
+MAX_VOCABULARY = 1 << 20
 
 
 def _stem_series(tokens: pd.Series) -> pd.Series:
@@ -85,7 +86,7 @@ class SmoothedIDF(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, D
 
 def text_feature_stages(text_col: str = "text", features_col: str = "features", *,
                         lowercase: bool, stemmed: bool, stop_words: Sequence[str] | None,
-                        weighting: str, vocab_size: int = UNCAPPED_VOCABULARY,
+                        weighting: str, vocab_size: int = MAX_VOCABULARY,
                         min_df: float = 1.0) -> list:
     """Stages turning raw text into a feature vector for one feature configuration.
 

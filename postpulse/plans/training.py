@@ -7,6 +7,7 @@ keyed by ``row_index``; label 1 means negative. The hashed split keeps 20% as ho
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
 import os
 import threading
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.labels import binary_label as binary_label_col
 from postpulse.functions.labels import collapse_label as collapse_label_col
+from postpulse.functions import text
+from postpulse.ml import features, kernels, models, porter
+from postpulse.ml import search as ml_search
 from postpulse.ml.features import TOKEN_GAPS, PorterStemmer
-from postpulse import __version__
 from postpulse.ml.models import FAMILIES, FEATURE_GRID, accuracy, fit_text_model, predictions
 from postpulse.ml.search import (best_candidate, cross_validate, refit_best, results_frame,
                                  split_candidate)
@@ -225,12 +228,12 @@ HOLDOUT_SCHEMA = "rows bigint, correct bigint, accuracy double"
 
 
 def _fingerprint(spark: SparkSession, tables_dir: str, family: str) -> str | None:
-    """Identity of a search: its inputs (files, sizes, times), the grid and the code version.
+    """Identity of a search: its inputs (files, sizes, times), the grid and the source of features and models.
 
     None when the input files cannot be inspected locally; the search then always runs.
     """
     parts = [os.path.abspath(tables_dir), family, repr(FAMILIES[family].model_grid), repr(FEATURE_GRID),
-             __version__]
+             *(inspect.getsource(module) for module in (features, kernels, models, porter, text, CO, ml_search))]
     for table in ("corpus", "stop_words"):
         for f in sorted(read_table(spark, tables_dir, table).inputFiles()):
             local = f.replace("file://", "", 1).replace("file:", "", 1)

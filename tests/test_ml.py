@@ -135,11 +135,11 @@ def test_cross_validation_machinery(spark, sf):
     assert len(results) == 2 and all(0 <= r["cv_accuracy"] <= 1 for r in results)
 
 
-def separate_accuracy(train, family, cfg, params):
-    """Mean accuracy of five separate fits."""
-    data = train.withColumn("fold", fold_of("row_index", 5)).cache()
+def separate_accuracy(train, family, cfg, params, folds=5):
+    """Mean accuracy of a separate fit for each fold."""
+    data = train.withColumn("fold", fold_of("row_index", folds)).cache()
     found = []
-    for fold in range(5):
+    for fold in range(folds):
         model = fit_text_model(data.where(F.col("fold") != fold), family, cfg, params, [])
         rows = predictions(model, data.where(F.col("fold") == fold)).collect()
         found.append(sum(r.prediction == r.label for r in rows) / len(rows))
@@ -157,6 +157,30 @@ def test_shared_fits_agree_with_separate_ones(spark, sf, family, params, more, t
         assert abs(found["cv_accuracy"] - separate_accuracy(train, family, cfg, own)) <= tolerance
 
 
+@pytest.fixture(scope="module")
+def small_corpus(spark):
+    """Texts made up for the test: some words lean to one label, and one text in eight has the wrong one."""
+    import random
+
+    rng = random.Random(12)
+    rows = []
+    for k in range(400):
+        label = rng.randrange(2)
+        words = [f"{'pn'[label if rng.random() < 0.7 else 1 - label]}{rng.randrange(12)}" for _ in range(6)]
+        rows.append((k, " ".join([*words, f"x{rng.randrange(20)}"]), label if k % 8 else 1 - label))
+    return spark.createDataFrame(rows, "row_index long, text string, label int").coalesce(2).cache()
+
+
+@pytest.mark.parametrize("family,kind", [("logistic", {"penalty": "l1"}), ("logistic", {"penalty": "l2"}),
+                                         ("svm", {"kernel": "linear"})], ids=lambda v: str(v))
+def test_shared_linear_fits_agree_with_separate_ones(spark, small_corpus, family, kind):
+    cfg = {"stop_words": False, "stemmed": False, "weighting": "tfidf"}
+    grid = [{**kind, "c": c} for c in (1.0, 100.0)]
+    for found in cross_validate(small_corpus, family, [], folds=2, feature_grid=[cfg], model_grid=grid):
+        own = {k: found[k] for k in grid[0]}
+        assert abs(found["cv_accuracy"] - separate_accuracy(small_corpus, family, cfg, own, folds=2)) <= 0.015, own
+
+
 def test_saved_pipeline_scores_a_stream(spark, sf):
     train = TR.labelled(spark, sf).where("side = 'train'")
     model = fit_text_model(train, "logistic", {"stop_words": False, "stemmed": True, "weighting": "tfidf"},
