@@ -78,26 +78,51 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
+
+
 def matches(gaps: Column, values: Column) -> Column:
     """Start, end, value and the last characters before each match, from the texts between and of the matches.
 
-    Positions count characters from 0; the end is exclusive.
+    Positions count characters from 0; the end is exclusive. An array grows by being copied, so
+    matches are added up in groups: first where each group starts, then the spans within it.
     """
-    nothing = F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string>>)")
-
     last = lambda text: F.when(F.length(text) > CONTEXT_CHARACTERS, F.substring(text, -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)).otherwise(text)
 
+    def past(place: Column, pair: Column) -> Column:
+        """The place behind a match: its position and the characters before it."""
+        at = place["at"] + F.length(pair["gap"]) + F.coalesce(F.length(pair["value"]), F.lit(0))
+        text = F.concat(place["tail"], last(pair["gap"]), F.coalesce(pair["value"], F.lit("")))
+        return F.struct(at.alias("at"), last(text).alias("tail"))
+
     def add(found: Column, pair: Column) -> Column:
-        before = last(F.concat(found["tail"], pair["gap"]))
-        start = found["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
-        tail = last(F.concat(before, F.coalesce(pair["value"], F.lit(""))))
-        return F.struct(end.alias("at"), tail.alias("tail"), F.when(pair["value"].isNull(), found["spans"]).otherwise(
+        place = found["place"]
+        start = place["at"] + F.length(pair["gap"])
+        span = F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"),
+                        last(F.concat(place["tail"], last(pair["gap"]))).alias("before"))
+        return F.struct(past(place, pair).alias("place"), F.when(pair["value"].isNull(), found["spans"]).otherwise(
             F.concat(found["spans"], F.array(span))).alias("spans"))
 
+    def grouped(pairs: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), size), lambda at: F.slice(pairs, at, size))
+
+    def starts(groups: Column) -> Column:
+        """Each group with the place where it starts."""
+        first = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"))
+        places = F.aggregate(groups, F.struct(first.alias("place"), F.expr("cast(array() as array<struct<at: int, tail: string>>)").alias("all")),
+                             lambda found, group: F.struct(F.aggregate(group, found["place"], past).alias("place"),
+                                                           F.concat(found["all"], F.array(found["place"])).alias("all")),
+                             lambda found: found["all"])
+        return F.arrays_zip(groups.alias("pairs"), places.alias("place"))
+
+    def spans(group: Column) -> Column:
+        return F.aggregate(group["pairs"], F.struct(group["place"].alias("place"), F.expr(f"cast(array() as {SPANS})").alias("spans")),
+                           add, lambda found: found["spans"])
+
+    bound = lambda value, use: F.transform(F.array(value), use)[0]  # computes the value once
     pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), nothing.alias("spans")), add, lambda found: found["spans"])
+    return F.flatten(F.transform(bound(bound(pairs, grouped), starts), spans))
 
 
 def with_matches(table: DataFrame, text_col: str, patterns: dict[str, str]) -> DataFrame:
@@ -107,7 +132,7 @@ def with_matches(table: DataFrame, text_col: str, patterns: dict[str, str]) -> D
     values = gaps.select("*", *(F.when(F.size(f"__{name}_gaps") > 1, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
                                 .alias(f"__{name}_values") for name, pattern in patterns.items()))
     found = {name: F.when(F.col(f"__{name}_values").isNotNull(), matches(F.col(f"__{name}_gaps"), F.col(f"__{name}_values")))
-             .otherwise(F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string>>)"))
+             .otherwise(F.expr(f"cast(array() as {SPANS})"))
              for name in patterns}
     return values.select(*table.columns, *(column.alias(name) for name, column in found.items()))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from postpulse.llm.personal_data import personal_data
 
@@ -75,3 +76,14 @@ def test_account_numbers_in_groups(spark):
             (4, "GB82 WEST 1234 5698 7654 32 GB82WEST12345698765432")]
     found = sorted((r.doc_id, r.spans) for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert found == [(1, "iban:5:32"), (2, "iban:0:29"), (3, ""), (4, "iban:0:27,iban:28:50")]
+
+
+def test_very_many_matches(spark):
+    """A text full of addresses takes seconds, not the square of their number."""
+    text = "".join(f"u{k}@b.co, " for k in range(100_000))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    found = personal_data(table).first()
+    assert time.monotonic() - started < 60
+    assert found.n_email == 100_000
+    assert found.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in plain_spans(text)).encode()).hexdigest()
