@@ -148,13 +148,13 @@ def document_marks(documents: DataFrame, known: np.ndarray, lengths: Sequence[in
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hit words of each match: as far as both sides agree, if that is a whole passage."""
     for batch in batches:
-        row, item, size, at, before, words, item_before, item_words = (c.to_pylist() for c in batch.columns)
+        row, passage, size, at, before, words, item_before, item_words = (c.to_pylist() for c in batch.columns)
         out = []
         for k in range(batch.num_rows):
             one, two = words[k].split(), item_words[k].split()
             if size[k] < 0:
                 if one == two:
-                    out.append((row[k], item[k], at[k], at[k] - size[k]))
+                    out.append((row[k], passage[k], at[k], at[k] - size[k]))
                 continue
             left, right = 0, 0
             i, j = before[k], item_before[k]
@@ -163,10 +163,10 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while right < min(len(one) - i, len(two) - j) and one[i + right] == two[j + right]:
                 right += 1
             if right >= size[k] and left + right >= PASSAGE_WORDS:
-                out.append((row[k], item[k], at[k] - left, at[k] + right))
+                out.append((row[k], passage[k], at[k] - left, at[k] + right))
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-            zip(*out) if out else [[]] * 4, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-            ["row", "item", "first", "end"])
+            zip(*out) if out else [[]] * 4, [pa.int64()] * 4)],
+            ["row", "passage", "first", "end"])
 
 
 def benchmark_overlap(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -184,18 +184,23 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, id_col: str = "doc
     table = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = written(document_marks(table, _filter_of(marks), sorted(lengths))
                     .withColumn("row", F.monotonically_increasing_id()), "document-marks")
+    # Items often share passages: documents meet each different one once, and its items afterwards.
+    place = ["mark", "size", "before", "words"]
+    passages = written(marks.select(*place).distinct().withColumn("passage", F.monotonically_increasing_id()), "passages")
+    holders = marks.join(passages, place).select("passage", "item").distinct()
     matches = (found.select("row", F.explode("marks").alias("m")).select("row", "m.*")
-               .join(marks.select("item", "mark", "size", F.col("before").alias("item_before"),
-                                  F.col("words").alias("item_words")), ["mark", "size"])
-               .select("row", "item", "size", "at", "before", "words", "item_before", "item_words"))
-    hits = written(arrow_pass(matches, _extend, "row long, item string, first long, end long").distinct(),
+               .join(passages.select("passage", "mark", "size", F.col("before").alias("item_before"),
+                                     F.col("words").alias("item_words")), ["mark", "size"])
+               .select("row", "passage", "size", "at", "before", "words", "item_before", "item_words"))
+    hits = written(arrow_pass(matches, _extend, "row long, passage long, first long, end long").distinct(),
                    "benchmark-hits")
     # Sorted spans are merged as they are counted: only what lies beyond the last end is new.
     n_hit = F.expr("""aggregate(array_sort(collect_set(struct(first, end))), struct(0L as n, 0L as seen),
         (a, x) -> struct(a.n + greatest(x.end - greatest(x.first, a.seen), 0L) as n,
                          greatest(a.seen, x.end) as seen), a -> a.n)""")
-    listed = F.array_sort(F.collect_set("item"))
-    per_row = hits.groupBy("row").agg(n_hit.alias("n_hit"), listed.alias("items"))
+    items_of = (hits.select("row", "passage").distinct().join(holders, "passage")
+                .groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items")))
+    per_row = hits.groupBy("row").agg(n_hit.alias("n_hit")).join(items_of, "row")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (found.select("row", "doc_id", "n_words").join(per_row, "row", "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from postpulse.llm.contamination import benchmark_overlap, drop_contaminated
 
@@ -65,3 +66,15 @@ def test_empty_tables(spark):
     passages = spark.createDataFrame(items, "item_id long, text string")
     assert benchmark_overlap(table.limit(0), passages).count() == 0
     assert not benchmark_overlap(table, passages.limit(0)).filter("n_hit > 0 or n_items > 0 or contaminated").count()
+
+
+def test_many_equal_items_and_occurrences(spark):
+    """Equal items cost little more than one, however often documents repeat them."""
+    docs = spark.createDataFrame([(k % 199, "yes " * 300) for k in range(200)] + [(None, "yes")], "doc_id long, text string")
+    items = spark.createDataFrame([(k, "Yes") for k in range(1000)] + [(None, "yes"), (None, None)], "item_id long, text string")
+    started = time.monotonic()
+    found = benchmark_overlap(docs, items).collect()
+    assert time.monotonic() - started < 60
+    listed = hashlib.sha256(",".join(sorted(str(k) for k in range(1000))).encode()).hexdigest()
+    assert len(found) == 201
+    assert {(r.n_hit == r.n_words, r.n_items, r.items_sha256, r.contaminated) for r in found} == {(True, 1000, listed, True)}
