@@ -2,8 +2,9 @@
 
 Three patterns find assignments such as password=..., access keys and long hexadecimal strings.
 The credentials found serve as examples: a probabilistic automaton is inferred for each
-form by merging the states of a prefix tree whose futures do not differ significantly. Other strings
-with digits are then scored by how well an automaton predicts them, and the likely ones are reported too.
+form by merging the states of a prefix tree whose futures do not differ significantly. All other strings
+of such characters are then scored by how well an automaton predicts them, and those that look like its
+examples are reported too.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import arrow_pass, written
+from postpulse.llm.common import arrow_pass
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile("AKIA[A-Z0-9]+")
@@ -26,16 +27,15 @@ HEX = re.compile("[0-9a-f]{24,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 KINDS = ("assign", "access", "hex", "format")
 
-LEAST_LENGTH = 16  # of other strings that are scored
 EXAMPLES = 2000  # credentials of each form, taken evenly by their hash, that an automaton is fitted to
-LONGEST_EXAMPLE = 128
+EXAMPLE_CHARACTERS = 1 << 20  # of these together
+HELD_STRINGS = 1 << 17  # whose result a task remembers
 CONFIDENCE = 0.05  # of the test that keeps two states apart
 MARGIN = 0.05  # share of its own examples that an automaton may find unlikely
 
 _STRING = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
-_DIGIT = re.compile("[0-9]")
 # Characters count by their class: digits, hexadecimal and other letters in both cases, signs.
-_CLASS = {c: "d" if c.isdigit() else "x" if c in "abcdef" else "X" if c in "ABCDEF" else "a" if c.islower() else
+_CLASS = {ord(c): "d" if c.isdigit() else "x" if c in "abcdef" else "X" if c in "ABCDEF" else "a" if c.islower() else
           "A" if c.isupper() else "-" for c in _STRING | {"."}}
 
 
@@ -59,7 +59,8 @@ class Automaton:
 
     def __init__(self, examples: Iterable[str]) -> None:
         self.states = [State()]
-        shapes = ["".join(map(_CLASS.__getitem__, text)) for text in examples]
+        shapes = [text.translate(_CLASS) for text in examples]
+        self.shortest = min(map(len, shapes), default=0)
         for shape in shapes:
             at = 0
             for c in shape:
@@ -74,7 +75,7 @@ class Automaton:
             self.states[at].ended += 1
         self._merge_states()
         own = sorted(self.score_shape(shape) for shape in shapes)
-        self.least = own[int(MARGIN * len(own))] if own else math.inf
+        self.least, self.most = (own[int(MARGIN * len(own))], own[-1]) if own else (math.inf, math.inf)
 
     def _merge_states(self) -> None:
         kept = [0]
@@ -132,7 +133,8 @@ class Automaton:
         return (total + math.log(state.ended / state.seen)) / (len(shape) + 1) if state.ended else -math.inf
 
     def accepts(self, text: str) -> bool:
-        return self.score_shape("".join(map(_CLASS.__getitem__, text))) >= self.least
+        """Whether a text is as likely as the examples are, and not plainer than all of them, as a mere number would be."""
+        return len(text) >= self.shortest and self.least <= self.score_shape(text.translate(_CLASS)) <= self.most
 
 
 def find_known(text: str) -> list[tuple[int, int, int, str]]:
@@ -147,22 +149,15 @@ def find_known(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def find_strings(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int]]:
-    """Start and end of other strings that have a digit and might be credentials."""
-    out, end = [], 0
-    for m in _DIGIT.finditer(text):
-        at = m.start()
-        if at < end:
-            continue
-        start, stop = at, at + 1
-        while start > end and text[start - 1] in _STRING:
-            start -= 1
-        while stop < len(text) and text[stop] in _STRING:
-            stop += 1
-        end = stop
-        if stop - start >= LEAST_LENGTH and not text[start:stop].isdigit() and not any(a < stop and start < b for a, _, b, _ in known):
-            out.append((start, stop))
-    return out
+def find_strings(text: str, known: list[tuple[int, int, int, str]], least: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the other strings of at least so many characters that might be credentials."""
+    at, covered = 0, 0  # known spans that start before the string ends, and how far they reach
+    for m in re.finditer(f"[A-Za-z0-9+/_=-]{{{least},}}", text):
+        while at < len(known) and known[at][0] < m.end():
+            covered = max(covered, known[at][2])
+            at += 1
+        if covered <= m.start():
+            yield m.span()
 
 
 def _listed(spans: Iterable[tuple[int, int, int]]) -> str:
@@ -176,44 +171,45 @@ def secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     only an automaton found have the kind ``format`` and are not counted; ``base_sha256`` hashes the list
     without them. A null text counts as empty. If a form has no examples, nothing is compared with it.
     """
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
-        other_kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known, others = [], []
-            for text in batch.column(1).to_pylist():
-                text = text or ""
-                own = find_known(text)
-                known.append([dict(zip(("start", "kind", "end", "value"), span)) for span in own])
-                others.append([{"start": a, "end": b, "value": text[a:b]} for a, b in find_strings(text, own)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, known_kind), pa.array(others, other_kind)],
-                                             ["doc_id", "known", "others"])
-
-    kind = documents.schema[id_col].dataType.simpleString()
-    found = written(arrow_pass(
-        documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), find,
-        f"doc_id {kind}, known array<struct<start: int, kind: int, end: int, value: string>>, "
-        "others array<struct<start: int, end: int, value: string>>"), "credentials")
-    values = (found.select(F.explode("known").alias("k")).select("k.kind", "k.value")
-              .filter(F.length("value") <= LONGEST_EXAMPLE).distinct())
-    automata = []
-    for form in range(3):
-        rows = values.filter(F.col("kind") == form).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES).collect()
-        if rows:
-            automata.append(Automaton(row["value"] for row in rows))
+            found = sorted({(kind, value) for text in batch.column(0).to_pylist() for _, kind, _, value in find_known(text or "")})
+            yield pa.RecordBatch.from_arrays([pa.array([kind for kind, _ in found], pa.int32()),
+                                              pa.array([value for _, value in found], pa.string())], ["kind", "value"])
+
+    examples = arrow_pass(documents.select(F.col(text_col).alias("text")), learn, "kind int, value string").distinct()
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
+    examples = (examples.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= EXAMPLES)
+                .withColumn("characters", F.sum(F.length("value")).over(order)).filter(F.col("characters") <= EXAMPLE_CHARACTERS)
+                .select("kind", "value").collect())
+    automata = [Automaton(sorted(row["value"] for row in examples if row["kind"] == form)) for form in sorted({row["kind"] for row in examples})]
+    least = min((automaton.shortest for automaton in automata), default=0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_before: dict[str, bool] = {}
+
+        def likely(value: str) -> bool:
+            if value not in known_before:
+                if len(known_before) >= HELD_STRINGS:
+                    known_before.clear()
+                known_before[value] = any(automaton.accepts(value) for automaton in automata)
+            return known_before[value]
+
         for batch in batches:
             counts, hashes, lists = [[], [], []], [], []
-            for known, others in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                base = [(s["start"], s["kind"], s["end"]) for s in known]
-                likely = [(s["start"], 3, s["end"]) for s in others if any(a.accepts(s["value"]) for a in automata)]
+            for text in batch.column(1).to_pylist():
+                text = text or ""
+                known = find_known(text)
+                base = [span[:3] for span in known]
+                other = [(a, 3, b) for a, b in find_strings(text, known, least) if likely(text[a:b])] if automata else []
                 for form, column in enumerate(counts):
-                    column.append(sum(s[1] == form for s in base))
+                    column.append(sum(span[1] == form for span in base))
                 hashes.append(hashlib.sha256(_listed(base).encode()).hexdigest())
-                lists.append(_listed(sorted(base + likely)))
+                lists.append(_listed(sorted(base + other)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in counts), pa.array(hashes, pa.string()), pa.array(lists, pa.string())],
                 ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    return arrow_pass(found, score, f"doc_id {kind}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    return arrow_pass(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), score,
+                      f"doc_id {documents.schema[id_col].dataType.simpleString()}, n_assign long, n_access long, n_hex long, "
+                      "base_sha256 string, spans string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from postpulse.llm.credentials import Automaton, secrets
 
@@ -53,3 +54,23 @@ def test_odd_rows(spark):
     table = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, "0" * 200_000)], "doc_id long, text string")
     assert sorted((r.doc_id, r.spans) for r in secrets(table).collect()) == [(1, ""), (1, ""), (2, ""), (3, "hex:0:200000")]
     assert secrets(table.limit(0)).count() == 0
+
+
+def test_letters_only_credentials_are_found(spark):
+    """Strings without digits, short ones and long ones are scored like all others."""
+    rng = random.Random(3)
+    make = lambda n: "".join(rng.choice("GHJKLMNPQRSTUVWXYZ") + rng.choice("ghjkmnpqrstuvwxyz") for _ in range(n))
+    rows = [(k, f"password: {make(rng.choice([4, 5, 6, 90]))}") for k in range(300)]
+    rows += [(1000, f"see {make(5)} there"), (1001, f"see {make(90)}"), (1002, "Ordinary words stay, 4111111111111111 and 12345678 too")]
+    found = {r.doc_id: r.spans for r in secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[1000], found[1001], found[1002]) == ("format:4:14", "format:4:184", "")
+
+
+def test_very_many_strings(spark):
+    """A long text full of credentials and other strings takes seconds."""
+    rng = random.Random(4)
+    text = " ".join(f"token={rng.getrandbits(64):016x} {rng.getrandbits(60):015x}zz" for _ in range(50_000))
+    started = time.monotonic()
+    found = secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.n_assign == 50_000
+    assert time.monotonic() - started < 40
