@@ -40,7 +40,17 @@ _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)
 # What a repeat says about each bit, by how many first bits it has right; the last row is for no repeat.
 _REPEATS = np.array([[1.0] * right + [-1.0] * (right < 8) + [0.0] * (7 - right) for right in range(9)] + [[0.0] * 8], np.float32)
-_SIZES = 2 ** (np.arange(256) / 8) - 1  # counts by their code
+# Counts are kept as codes, about 9 % apart. What a branch of bits counts is the code of the sum of its
+# two branches, so both sides of a bit are rounded alike and their chances add up to 1.
+_SIZES = 2 ** (np.arange(256) / 8) - 1
+
+
+def _codes(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(8 * np.log2(1.0 + counts)), 255).astype(np.uint8)
+
+
+_SUMS = _codes(_SIZES[:, None] + _SIZES)
+_ODDS = np.log((_SIZES[:, None] + PRIOR) / (_SIZES + PRIOR)).astype(np.float32)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -161,6 +171,28 @@ def _asked(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
                 ["block", "part", "keys", "counts"])
 
 
+def _other_branches(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of the 8 bits of each key, the code of how often the other bit came. Keys are distinct and sorted."""
+    others, own = np.empty((8, len(keys)), np.uint8), _codes(counts)
+    for bit in range(7, -1, -1):
+        first = np.zeros(len(keys), np.int64)  # the code of each branch once
+        branches = _runs(keys >> np.uint64(7 - bit))
+        first[branches] = own[branches]
+        starts = _runs(keys >> np.uint64(8 - bit))
+        others[bit] = np.repeat(np.add.reduceat(first, starts), np.diff(starts, append=len(keys))) - own
+        own = _SUMS[own, others[bit]]
+    return others
+
+
+def _bit_odds(counts: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key and bit, the log odds of the bit that came; and which keys have a known context."""
+    odds, own = np.empty((len(counts), 8), np.float32), _codes(counts)
+    for bit in range(7, -1, -1):
+        odds[:, bit] = _ODDS[own, others[bit]]
+        own = _SUMS[own, others[bit]]
+    return odds, own > 0
+
+
 def _answered(asked: pa.Table) -> pa.Table:
     """For each key its count, and for each of its bits how often the other bit came instead.
 
@@ -172,12 +204,7 @@ def _answered(asked: pa.Table) -> pa.Table:
     counts = np.zeros(len(keys), np.int64)
     for place, own, data in zip(places, lists, asked["counts"].to_pylist()):
         counts[place] += _unpacked(data, len(own))
-    others, same = np.empty((8, len(keys)), np.uint8), counts
-    for bit in range(7, -1, -1):
-        starts = _runs(keys >> np.uint64(8 - bit))
-        both = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
-        others[bit] = np.minimum(np.rint(8 * np.log2(1.0 + both - same)), 255)
-        same = both
+    others = _other_branches(keys, counts)
     words = int((((keys & np.uint64(511)) == 256 + _SPACE) & (counts > 0)).sum())
     return pa.table({"block": asked["block"], "part": asked["part"], "words": pa.array([words] + [0] * (len(lists) - 1), pa.int64()),
                      "size": pa.array([len(own) for own in lists], pa.int64()),
@@ -219,13 +246,7 @@ class _Block:
 
     def odds(self, own_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """For each key and bit, the log odds of the bit that came; and which keys have a known context."""
-        same = np.maximum(self.counts - own_out, 0).astype(np.float32)
-        odds, sizes = np.empty((len(same), 8), np.float32), _SIZES.astype(np.float32)
-        for bit in range(7, -1, -1):
-            other = sizes[self.others[bit]]
-            odds[:, bit] = np.log((same + np.float32(PRIOR)) / (other + np.float32(PRIOR)))
-            same += other
-        return odds, same > 0
+        return _bit_odds(np.maximum(self.counts - own_out, 0), self.others)
 
     def inputs(self, places: np.ndarray | slice, odds: np.ndarray, known: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Inputs for the 8 bits of each byte at ``places``, and the bytes' gates."""

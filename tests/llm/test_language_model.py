@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from postpulse.llm.language_model import _answered, text_scores
+from postpulse.llm.language_model import _answered, _bit_odds, _other_branches, text_scores
 
 
 def tokens_of(text: str | None) -> list[str]:
@@ -83,3 +83,13 @@ def test_context_counts_stay_apart():
                                 "counts": pa.array([counts.astype("<u1").tobytes()])}))
     assert found["counts"][0].as_py() == counts.astype("<u1").tobytes()
     assert not any(found["others"][0].as_py())
+
+
+def test_chances_of_all_next_bytes_add_up_to_one():
+    rng = np.random.default_rng(2)
+    keys = (np.arange(40, dtype=np.uint64)[:, None] << np.uint64(9) | np.arange(256, dtype=np.uint64)).ravel()
+    counts = (rng.pareto(0.4, len(keys)) * rng.integers(0, 2, len(keys))).astype(np.int64)
+    odds, known = _bit_odds(counts, _other_branches(keys, counts))
+    chances = np.prod(1 / (1 + np.exp(-odds.astype(np.float64))), axis=1).reshape(40, 256)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-5)
+    assert known.all()
