@@ -111,9 +111,11 @@ def passage_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_words: int = MIN_WORDS) -> DataFrame:
-    """``documents`` with the later copies of repeated passages cut from the text, and ``removed_lines``.
+                    min_words: int = MIN_WORDS, count_col: str | None = "removed_lines") -> DataFrame:
+    """``documents`` with the later copies of repeated passages cut from the text, and how many lines went.
 
+    That number is the last column, ``count_col``, and takes the place of one of that name; with
+    None there is none.
     Every row stays; a text of which nothing is left is empty. Null texts stay null. Lines are
     compared without white space around them. Rows that repeat both id and text are one
     document: they do not count as copies of each other and get the same result. A passage
@@ -132,6 +134,8 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
               .withColumn("__text", F.when(F.col("__lines").isNotNull(), F.split(text_col, "\n", -1))))
     kept = F.expr("""array_join(transform(
         array_sort(array_except(sequence(0, size(__text) - 1), __lines)), i -> __text[i]), '\\n')""")
-    return joined.select(*(F.when(F.col("__lines").isNull(), F.col(text_col)).otherwise(kept).alias(text_col)
-                           if name == text_col else F.col(f"`{name}`") for name in documents.columns),
-                         F.coalesce(F.size("__lines"), F.lit(0)).cast("long").alias("removed_lines"))
+    columns = [F.when(F.col("__lines").isNull(), F.col(text_col)).otherwise(kept).alias(text_col)
+               if name == text_col else F.col(f"`{name}`") for name in documents.columns if name != count_col]
+    if count_col:
+        columns.append(F.coalesce(F.size("__lines"), F.lit(0)).cast("long").alias(count_col))
+    return joined.select(*columns)

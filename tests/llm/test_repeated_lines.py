@@ -54,3 +54,22 @@ def test_odd_rows(spark):
     rows = sorted((r.doc_id or 0, r.text, r.removed_lines) for r in without_repeats(table).fillna("null", "text").collect())
     assert rows == [(0, "x", 0), (1, long, 0), (1, long, 0), (2, "null", 0), (3, "", 0), (4, "", 3)]
     assert without_repeats(table.limit(0)).count() == 0
+
+
+def test_a_column_of_the_same_name_is_replaced_or_kept(spark):
+    long = "word " * 60
+    table = spark.createDataFrame([(1, "a", long), (2, "b", long)], "doc_id long, removed_lines string, text string")
+    found = without_repeats(table)
+    assert found.columns == ["doc_id", "text", "removed_lines"]
+    assert sorted(map(tuple, found.collect())) == [(1, long, 0), (2, "", 1)]
+    kept = without_repeats(table, count_col=None)
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "a", long), (2, "b", "")]
+
+
+def test_a_very_long_text(spark):
+    """A text of 200,000 lines that another one repeats from its middle on."""
+    lines = [f"line {k} of a long text" for k in range(200_000)]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines[100_000:]) + "\nnew")], "doc_id long, text string")
+    found = {r.doc_id: (len(r.text), r.removed_lines) for r in without_repeats(table).collect()}
+    assert found == {1: (len("\n".join(lines)), 0), 2: (3, 100_000)}
