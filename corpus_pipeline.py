@@ -2,6 +2,9 @@
 
 Run it with ``run(spark, tables_dir)``. Every stage is written under the shared folder and
 read again by the next one, so a failure repeats one stage and not the whole pipeline.
+
+Every stage takes null texts, repeated rows, missing ids and empty tables, keeps the columns
+that it does not write, and says below what becomes of such rows.
 """
 
 from __future__ import annotations
@@ -19,28 +22,43 @@ from postpulse.sources.tables import read_table
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality model rejects go."""
+    """Documents that the quality model rejects go.
+
+    Null and empty texts are scored as texts without words. Rows that repeat an id go
+    together, if one of them is rejected. Rows without an id stay.
+    """
     return keep_good(docs, read_table(spark, tables_dir, "labels"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Later copies of repeated passages go from the texts; every document stays."""
-    out = without_repeats(docs).drop("removed_lines")
+    """Later copies of repeated passages go from the texts; every document stays.
+
+    A text may end up empty; null texts stay null. Rows that repeat both id and text are no
+    copies of each other.
+    """
+    out = without_repeats(docs, count_col=None)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in out.columns else out
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates stays."""
+    """One document of each group of near-duplicates stays, the one with the smallest id.
+
+    All documents without words, null ones too, are one group. Rows that repeat the id that
+    stays do so too, and so do rows without an id.
+    """
     return keep_one(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold passages of the benchmark go."""
+    """Documents that hold passages of the benchmark go.
+
+    Texts without words hold none. Rows that repeat an id go together. Rows without an id stay.
+    """
     return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document that is left."""
+    """Piece ids of every document that is left, one row for each; null and empty texts have no pieces."""
     return encode_documents(docs)
 
 
