@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postpulse.operators import counts as C
-from postpulse.operators.leaderboard import fold_envelopes
+from postpulse.operators.leaderboard import BOARD_SCHEMA, fold_envelopes, ranked
 from postpulse.plans import queries as Q
 from postpulse.sources.tables import read_table
 
@@ -76,15 +76,10 @@ def _brute_fold(envelopes, k, per_step=1):
 
 
 def _fold(spark, envelopes, k, per_step=1):
-    rows = []
-    for off, pairs in enumerate(envelopes):
-        if not pairs:
-            rows.append(("t", off, None, None, False))
-        for key, n in pairs:
-            rows.append(("t", off, key, n, True))
-    df = spark.createDataFrame(rows, "topic string, kafka_offset long, key string, n long, is_pair boolean")
-    out = fold_envelopes(df.repartition(3), {"t": k}, envelopes_per_step=per_step).orderBy("rank").collect()
-    return [(r.key, r.n) for r in out]
+    rows = [("t", offset, True, pairs) for offset, pairs in enumerate(envelopes)]
+    parsed = spark.createDataFrame(rows, "topic string, kafka_offset long, valid boolean, pairs array<struct<key:string,n:bigint>>")
+    board = fold_envelopes(spark.createDataFrame([], BOARD_SCHEMA), parsed, {"t": k}, envelopes_per_step=per_step)
+    return [(r.key, r.n) for r in ranked(board, {"t": k}).orderBy("rank").collect()]
 
 
 def test_lossy_leaderboard_example(spark):
