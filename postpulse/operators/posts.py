@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from postpulse.config import FEED_SIZE
 from postpulse.functions.sentiment import sentiment_label, signed_polarity
 from postpulse.functions.text import text_length
 from postpulse.functions.times import (clock_of_day, render_created_at, render_iso,
                                        render_recv_time, time_of_day)
-from postpulse.session import shared_dir
+
+# Sampled rows for each range of a sorted feed; more make the ranges more even.
+SAMPLED_PER_RANGE = 20
 
 
 def stamp_times(posts: DataFrame, now: Column | None = None, keep: Sequence[str] = ("post_id",)) -> DataFrame:
@@ -49,37 +52,46 @@ def filter_feed(feed: DataFrame, *conditions: Column) -> DataFrame:
     return out
 
 
-def sort_feed(feed: DataFrame, by: Column, tie_breakers: Sequence[Column] = (),
-              position: str = "pos") -> DataFrame:
-    """Number the feed in a user-chosen order, 1, 2, ... (a distributed global sort)."""
-    return global_positions(feed, [by, *tie_breakers], position)
-
+def sort_feed(feed: DataFrame, columns: Sequence[str], ascending: Sequence[bool], position: str = "pos",
+              ranges: int | None = None) -> DataFrame:
+    """Number the feed in a user-chosen order, 1, 2, ... without gathering the rows into one task.
 
-def global_positions(df: DataFrame, order: Sequence[Column], position: str = "pos",
-                     partitions: int | None = None) -> DataFrame:
-    """Attach 1-based positions in ``order`` without gathering the rows into one task.
+    ``columns`` and ``ascending`` mean what they mean in ``DataFrame.orderBy``: nulls come first, or last if
+    descending. End with columns that tell rows apart, as equal rows are numbered by one task.
 
-    Rows are range-partitioned into a fixed number of partitions and sorted within
-    each; a row's index inside its partition comes from ``monotonically_increasing_id``
-    (partition id in the upper bits, running index below). The result is checkpointed
-    once, so partition sizes and the rows come from the same materialisation; each
-    partition's offset is the sum of the sizes before it (one row per partition,
-    broadcast).
+    Borders from a sample of the rows cut the order into ``ranges``, by default as many as there are shuffle
+    partitions. A row's position is the number of rows in the ranges before its own, counted exactly, plus its
+    number within. The feed is read for each of the three steps, and nothing is written.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("long"), 33))
-              .checkpoint())
-    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    out = ranged.join(F.broadcast(offsets), "_part")
-    return (out.withColumn(position, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+    ranges = ranges or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.unix_micros(name) if feed.schema[name].dataType == TimestampType() else F.col(name) for name in columns]
+    order = [F.col(name).asc() if up else F.col(name).desc() for name, up in zip(columns, ascending)]
+    sample = (feed.select(*(key.alias(f"_{k}") for k, key in enumerate(keys))).orderBy(F.rand(1)).limit(ranges * SAMPLED_PER_RANGE)
+              .orderBy([f"_{k}" for k in range(len(keys))], ascending=list(ascending)))
+    types = [field.dataType for field in sample.schema]
+    borders = sample.collect()[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]
+
+    def reached(border: Sequence) -> Column:
+        """Whether a row is at or behind the border; values are compared in structs, where null is the least."""
+        behind = F.lit(True)
+        for key, up, value, kind in reversed(list(zip(keys, ascending, border, types))):
+            own, other = F.struct(key.alias("k")), F.struct(F.lit(value).cast(kind).alias("k"))
+            behind = (own > other if up else own < other) | ((own == other) & behind)
+        return behind
+
+    def find(first: int, last: int) -> Column:
+        """The range from ``first`` to ``last`` that a row is in, by halving."""
+        if first == last:
+            return F.lit(first)
+        middle = (first + last + 1) // 2
+        return F.when(reached(borders[middle - 1]), find(middle, last)).otherwise(find(first, middle - 1))
+
+    placed = feed.withColumn("_range", find(0, len(borders)))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.withColumn("_number", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return (numbered.join(F.broadcast(offsets), "_range")
+            .withColumn(position, (F.col("_offset") + F.col("_number")).cast("bigint")).drop("_range", "_number", "_offset"))
 
 
 def latest(df: DataFrame, order: Sequence[Column], n: int = FEED_SIZE, rank: str = "rank") -> DataFrame:

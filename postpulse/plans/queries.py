@@ -109,8 +109,7 @@ def sort_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = posts.select("post_id", F.col("fetched_at").alias("fetched_ts"),
                         F.col("text").alias("tweet"), signed_polarity("polarity").alias("polarity"),
                         time_of_day("fetched_at").alias("fetched_at"))
-    ordered = P.sort_feed(rows, F.col("polarity").asc(),
-                          [F.col("fetched_ts").desc(), F.col("post_id").asc()])
+    ordered = P.sort_feed(rows, ["polarity", "fetched_ts", "post_id"], [True, False, True])
     return ordered.select("pos", "post_id", "tweet", "polarity", "fetched_at")
 
 

@@ -105,12 +105,11 @@ def test_leaderboard_equals_merge_when_k_covers_all(spark):
 
 
 def test_global_positions_are_dense_and_ordered(spark):
-    from postpulse.operators.posts import global_positions
+    from postpulse.operators.posts import sort_feed
 
     df = spark.range(0, 50_000).select((F.col("id") % 997).alias("k"), F.col("id").alias("tie")) \
         .repartition(11)
-    order = [F.col("k").desc(), F.col("tie").asc()]
-    numbered = global_positions(df, order, partitions=7).collect()
+    numbered = sort_feed(df, ["k", "tie"], [False, True], ranges=7).collect()
     got = sorted((r.pos, r.k, r.tie) for r in numbered)
     assert [g[0] for g in got] == list(range(1, 50_001))
     want = sorted(((r.k, r.tie) for r in df.collect()), key=lambda kt: (-kt[0], kt[1]))
