@@ -24,6 +24,9 @@ from postpulse.llm.personal_data import with_matches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_PARTS = 64
 CACHED_PARTS = 500_000
+# Parts of a count table that a task holds before it hands them on; a single text may have more.
+BATCH_PARTS = 200_000
+TABLE_COLUMNS = "n_tokens long, parts array<string>, part_tokens array<int>"
 
 
 class PartCounter:
@@ -50,7 +53,17 @@ class TokenTree:
     def __init__(self, text: str, counter: PartCounter) -> None:
         self.counter, self.encoded = counter, 0
         parts = counter.split(text)
-        counts = self._count(parts)
+        self._build(parts, self._count(parts))
+
+    @classmethod
+    def of_parts(cls, parts: list[str], counts: list[int], counter: PartCounter) -> TokenTree:
+        """The tree of a text that was split and counted before; nothing is encoded."""
+        tree = cls.__new__(cls)
+        tree.counter, tree.encoded = counter, 0
+        tree._build(parts, counts)
+        return tree
+
+    def _build(self, parts: list[str], counts: list[int]) -> None:
         self.blocks = [(parts[k:k + BLOCK_PARTS], counts[k:k + BLOCK_PARTS]) for k in range(0, len(parts), BLOCK_PARTS)] or [([], [])]
         self.leaves = 1 << (len(self.blocks) - 1).bit_length()
         self.sums = [(0, 0)] * (2 * self.leaves)
@@ -155,11 +168,25 @@ class TokenTree:
                 self._add_up(node)
 
 
+    def edit(self, edits: list[dict]) -> None:
+        """Makes edits whose places refer to the text before all of them; of two that overlap, the later one counts."""
+        limit = self.sums[1][0]
+        for edit in sorted(edits, key=lambda e: (e["start"], e["end"]), reverse=True):
+            if 0 <= edit["start"] <= edit["end"] <= limit:
+                self.replace(edit["start"], edit["end"], edit["text"] or "")
+                limit = edit["start"]
+
+
 @cache
 def _counter(ranks: bytes) -> PartCounter:
     return PartCounter(ranks)
 
 
+def _read_ranks(path: str | None) -> bytes:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def token_counts(documents: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                  edits_col: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_edited, n_parts, n_encoded_again) of every row.
@@ -171,8 +198,7 @@ def token_counts(documents: DataFrame, ranks_path: str | None = None, id_col: st
     names a file of token ranks that the driver can read, by default ``byte_bpe_50k.tiktoken`` in
     the folder TOKENIZER_DIR.
     """
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
+    ranks = _read_ranks(ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(ranks)
@@ -186,11 +212,7 @@ def token_counts(documents: DataFrame, ranks_path: str | None = None, id_col: st
                     continue
                 tree = TokenTree(text or "", counter)
                 before, n = tree.tokens, tree.encoded
-                limit = len(text or "")
-                for edit in sorted(edits, key=lambda e: (e["start"], e["end"]), reverse=True):
-                    if 0 <= edit["start"] <= edit["end"] <= limit:
-                        tree.replace(edit["start"], edit["end"], edit["text"] or "")
-                        limit = edit["start"]
+                tree.edit(edits)
                 out.append((before, tree.tokens, n, tree.encoded - n))
             columns = zip(*out) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
@@ -209,3 +231,65 @@ def counts_after_redaction(documents: DataFrame, pattern: str, mask: str, ranks_
     edits = F.transform("__matches", lambda m: F.struct(m["start"], m["end"], F.lit(mask).alias("text")))
     found = with_matches(table, "text", {"__matches": pattern}).withColumn("__edits", edits)
     return token_counts(found, ranks_path, edits_col="__edits")
+
+
+def count_table(documents: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, n_tokens, parts, part_tokens): the parts of every text and their counts, to be written and edited later.
+
+    The parts joined are the text. Null and empty texts have no parts; repeated rows stay.
+    """
+    ranks = _read_ranks(ranks_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(ranks)
+        for batch in batches:
+            split = (counter.split(text.as_py() or "") for text in batch.column(1))
+            yield from _table_batches(batch.column(0), ((parts, counter.counts(parts)) for parts in split))
+
+    return arrow_pass(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), run,
+                      f"doc_id {documents.schema[id_col].dataType.simpleString()}, {TABLE_COLUMNS}")
+
+
+def _table_batches(ids: pa.Array, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """The rows of a count table, given as parts, their counts and perhaps n_encoded_again, a bounded number of parts at a time."""
+    held, size, first = [], 0, 0
+    for k, row in enumerate(rows, 1):
+        held.append(row)
+        size += len(row[0])
+        if size >= BATCH_PARTS or k == len(ids):
+            parts, counts, *more = zip(*held)
+            yield pa.RecordBatch.from_arrays(
+                [ids.slice(first, k - first), pa.array(map(sum, counts), pa.int64()), pa.array(parts, pa.list_(pa.string())),
+                 pa.array(counts, pa.list_(pa.int32())), *(pa.array(n, pa.int64()) for n in more)],
+                ["doc_id", "n_tokens", "parts", "part_tokens", "n_encoded_again"][:4 + len(more)])
+            held, size, first = [], 0, k
+
+
+def edit_count_table(table: DataFrame, edits: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``count_table`` after edits, with n_encoded_again: how many parts had to be encoded for them.
+
+    ``edits`` has the columns doc_id, start, end and text, one row for each edit, in characters of the text that the
+    table holds. Edits of one text must not overlap; of those that do, the earlier one is left out, as are edits that
+    reach beyond the text, have a null place or name no text of the table. Texts without edits pass as they are. Write
+    the result, without its last column or with it, to make further edits later.
+    """
+    ranks = _read_ranks(ranks_path)
+    kind = table.schema["doc_id"].dataType.simpleString()
+    own = (edits.where("start is not null and end is not null").groupBy("doc_id")
+           .agg(F.sort_array(F.collect_list(F.struct("start", "end", "text"))).alias("edits")))
+    columns = ["doc_id", "n_tokens", "parts", "part_tokens"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(ranks)
+
+        def edited(parts: pa.Scalar, counts: pa.Scalar, changes: pa.Scalar) -> tuple[list[str], list[int], int]:
+            tree = TokenTree.of_parts(parts.as_py(), counts.as_py(), counter)
+            tree.edit(changes.as_py())
+            return [part for own, _ in tree.blocks for part in own], [n for _, own in tree.blocks for n in own], tree.encoded
+
+        for batch in batches:
+            yield from _table_batches(batch.column(0), map(edited, *(batch.column(k) for k in (2, 3, 4))))
+
+    joined = table.select(*columns).join(own, "doc_id", "left")
+    changed = arrow_pass(joined.where("edits is not null"), run, f"doc_id {kind}, {TABLE_COLUMNS}, n_encoded_again long")
+    return changed.unionByName(joined.where("edits is null").select(*columns, F.lit(0).cast("long").alias("n_encoded_again")))
