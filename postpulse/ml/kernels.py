@@ -11,6 +11,8 @@ sees, and the work per row is proportional to its non-zero entries. The map runs
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Transformer
@@ -63,7 +65,7 @@ def fourier_offsets(seed: int, width: int) -> np.ndarray:
     return 2.0 * np.pi * _uniform(_hash(seed, 3, np.array([0]), cols))[0]
 
 
-def _sparse_parts(v: dict) -> tuple[np.ndarray, np.ndarray, int]:
+def sparse_parts(v: dict) -> tuple[np.ndarray, np.ndarray, int]:
     if v["type"] == 0:
         return np.asarray(v["indices"], dtype=np.int64), np.asarray(v["values"], dtype=np.float64), int(v["size"])
     values = np.asarray(v["values"], dtype=np.float64)
@@ -73,7 +75,7 @@ def _sparse_parts(v: dict) -> tuple[np.ndarray, np.ndarray, int]:
 
 def rff_batch(vectors, gamma: float, width: int, seed: int) -> list[list[float]]:
     """Random Fourier features for a batch of vectors (dicts as Arrow delivers them)."""
-    parts = [_sparse_parts(v) for v in vectors]
+    parts = [sparse_parts(v) for v in vectors]
     if not parts:
         return []
     used = np.unique(np.concatenate([p[0] for p in parts])) if parts else np.array([], dtype=np.int64)
@@ -94,7 +96,7 @@ def tensor_sketch_batch(vectors, gamma: float, coef0: float, degree: int, width:
     out = []
     scale = gamma ** (degree / 2.0)
     for v in vectors:
-        idx, val, size = _sparse_parts(v)
+        idx, val, size = sparse_parts(v)
         if coef0:
             idx = np.append(idx, size)
             val = np.append(val, np.sqrt(coef0 / gamma))
@@ -110,6 +112,23 @@ def tensor_sketch_batch(vectors, gamma: float, coef0: float, degree: int, width:
     return out
 
 
+def map_vectors(dataset: DataFrame, in_col: str, out_col: str, function: Callable[[list], Sequence]) -> DataFrame:
+    """Add what ``function`` makes of Arrow batches of vectors; other vector columns are dropped."""
+    keep = [f for f in dataset.schema.fields if not isinstance(f.dataType, VectorUDT) and f.name != out_col]
+    schema = T.StructType(keep + [T.StructField("_map", T.ArrayType(T.DoubleType()))])
+    names = [f.name for f in keep]
+
+    def apply(batches):
+        for pdf in batches:
+            out = pdf[names].copy()
+            out["_map"] = list(function(pdf[in_col].tolist()))
+            yield out
+
+    ship_package(dataset.sparkSession)
+    mapped = dataset.select(*names, in_col).mapInPandas(apply, schema)
+    return mapped.withColumn(out_col, array_to_vector("_map")).drop("_map")
+
+
 class _KernelParams(HasInputCol, HasOutputCol, HasSeed):
     kernel = Param(Params._dummy(), "kernel", "'rbf' or 'poly'", TypeConverters.toString)
     numFeatures = Param(Params._dummy(), "numFeatures", "width of the feature map", TypeConverters.toInt)
@@ -174,22 +193,10 @@ class KernelFeaturesModel(Transformer, _KernelParams, DefaultParamsReadable, Def
         degree = self.getOrDefault(self.degree)
         coef0 = self.getOrDefault(self.coef0)
         seed = self.getOrDefault(self.seed)
-        keep = [f for f in dataset.schema.fields
-                if not isinstance(f.dataType, VectorUDT) and f.name != out_col]
-        schema = T.StructType(keep + [T.StructField("_map", T.ArrayType(T.DoubleType()))])
-        names = [f.name for f in keep]
-
-        def apply(batches):
-            for pdf in batches:
-                vectors = pdf[in_col].tolist()
-                if kernel == "rbf":
-                    mapped = rff_batch(vectors, gamma, width, seed)
-                else:
-                    mapped = tensor_sketch_batch(vectors, gamma, coef0, degree, width, seed)
-                out = pdf[names].copy()
-                out["_map"] = mapped
-                yield out
-
-        ship_package(dataset.sparkSession)
-        mapped = dataset.select(*names, in_col).mapInPandas(apply, schema)
-        return mapped.withColumn(out_col, array_to_vector("_map")).drop("_map")
+
+        def features(vectors: list) -> list:
+            if kernel == "rbf":
+                return rff_batch(vectors, gamma, width, seed)
+            return tensor_sketch_batch(vectors, gamma, coef0, degree, width, seed)
+
+        return map_vectors(dataset, in_col, out_col, features)

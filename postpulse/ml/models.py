@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.ml.features import text_feature_stages
-from postpulse.ml.kernels import KernelFeatures
+from postpulse.ml.landmarks import LandmarkFeatures
 
 FEATURE_GRID = [
     {"stop_words": sw, "stemmed": st, "weighting": wt}
@@ -46,7 +46,7 @@ FAMILIES = {
                      ("trees", "depth")),
 }
 
-# Width of the explicit kernel feature maps.
+# Landmark rows of a kernel SVM, and so the width of its features.
 KERNEL_FEATURES = 512
 MAX_ITER = 100
 # Convergence tolerance of the linear solvers: the default of the liblinear-style
@@ -70,8 +70,8 @@ def classifier_stages(family: str, params: dict, n_train: int, features_col: str
         stages = []
         col = features_col
         if params["kernel"] != "linear":
-            stages.append(KernelFeatures(inputCol=features_col, outputCol="_mapped",
-                                         kernel=params["kernel"], numFeatures=KERNEL_FEATURES, seed=seed))
+            stages.append(LandmarkFeatures(inputCol=features_col, outputCol="_mapped",
+                                           kernel=params["kernel"], count=KERNEL_FEATURES, seed=seed))
             col = "_mapped"
         stages.append(LinearSVC(featuresCol=col, labelCol=label_col, regParam=1.0 / (params["c"] * n),
                                 standardization=False, maxIter=MAX_ITER, tol=TOLERANCE))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.labels import binary_label as binary_label_col
 from postpulse.functions.labels import collapse_label as collapse_label_col
 from postpulse.functions import text
-from postpulse.ml import features, kernels, models, porter
+from postpulse.ml import features, kernels, landmarks, models, porter
 from postpulse.ml import search as ml_search
 from postpulse.ml.features import TOKEN_GAPS, PorterStemmer
 from postpulse.ml.models import FAMILIES, FEATURE_GRID, accuracy, fit_text_model, predictions
@@ -189,7 +189,7 @@ def train_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_kernel_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(row_index, label, prediction): RBF-kernel SVM via random Fourier features, C = 1."""
+    """(row_index, label, prediction): RBF-kernel SVM via landmark rows, C = 1."""
     model, test = _single_model(spark, tables_dir, "svm",
                                 {"stop_words": False, "stemmed": False, "weighting": "tfidf"},
                                 {"kernel": "rbf", "c": 1.0})
@@ -233,7 +233,7 @@ def _fingerprint(spark: SparkSession, tables_dir: str, family: str) -> str | Non
     None when the input files cannot be inspected locally; the search then always runs.
     """
     parts = [os.path.abspath(tables_dir), family, repr(FAMILIES[family].model_grid), repr(FEATURE_GRID),
-             *(inspect.getsource(module) for module in (features, kernels, models, porter, text, CO, ml_search))]
+             *(inspect.getsource(module) for module in (features, kernels, landmarks, models, porter, text, CO, ml_search))]
     for table in ("corpus", "stop_words"):
         for f in sorted(read_table(spark, tables_dir, table).inputFiles()):
             local = f.replace("file://", "", 1).replace("file:", "", 1)
