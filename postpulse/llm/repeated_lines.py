@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.common import arrow_pass, byte_texts, whole_groups, written
 
 MIN_WORDS = 50
+# What tells one document from the others: its id and a hash of id and text, as ids may repeat.
+DOCUMENT = ["doc_id", "row"]
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
@@ -60,18 +62,20 @@ def _ranked(table: DataFrame, by: list[str], rank: str) -> DataFrame:
 
 
 def passage_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(row, first, end): lines of later copies of repeated passages.
+    """(doc_id, row, first, end): lines of later copies of repeated passages.
 
     A passage is given by the shortest runs of lines with ``min_words`` words that it holds:
     from each of its lines on, and up to each of them. Together they cover all of it.
     """
-    place = F.struct("row", "line")
-    repeated = lines.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("two")).filter("one <> two")
-    active = lines.join(repeated.select("hash"), "hash").dropDuplicates(["row", "line"])
-    run = Window.partitionBy("row", "run")
-    active = (active.withColumn("run", F.col("line") - F.row_number().over(Window.partitionBy("row").orderBy("line")))
+    place = F.struct(*DOCUMENT, "line")
+    # Any order of single lines will do, so each repeated one is simply numbered.
+    repeated = written(lines.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("two")).filter("one <> two")
+                       .select("hash", F.monotonically_increasing_id().alias("rank0")), "repeated-lines")
+    active = lines.join(repeated, "hash").dropDuplicates([*DOCUMENT, "line"])
+    run = Window.partitionBy(*DOCUMENT, "run")
+    active = (active.withColumn("run", F.col("line") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("line")))
               .withColumn("total", F.sum("words").over(run)).filter(F.col("total") >= min_words))
-    table = written(_ranked(active, ["hash"], "rank0").select("row", "doc_id", "line", "run", "words", "rank0"), "lines")
+    table = written(active.select(*DOCUMENT, "line", "run", "words", "rank0"), "lines")
     levels = max(1, min_words.bit_length())
     for k in range(1, levels):
         following = F.coalesce(F.lead(f"rank{k - 1}", 1 << (k - 1)).over(run.orderBy("line")), F.lit(-1).cast("long"))
@@ -80,9 +84,9 @@ def passage_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, "row"):
-            row, line, run, words = (part.column(c).to_numpy() for c in ("row", "line", "run", "words"))
+            doc, row, line, run, words = (part.column(c).to_numpy() for c in (*DOCUMENT, "line", "run", "words"))
             ranks = np.stack([part.column(f"rank{k}").to_numpy() for k in range(levels)])
-            new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (run[1:] != run[:-1])])
+            new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (row[1:] != row[:-1]) | (run[1:] != run[:-1])])
             segment = np.cumsum(np.isin(np.arange(len(row)), new)) - 1
             ends = np.r_[new[1:], len(row)]
             before = np.r_[0, np.cumsum(words)]
@@ -97,17 +101,16 @@ def passage_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             n = last - first
             level = np.frexp(n)[1] - 1
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(first)).combine_chunks(), pa.array(row[first]),
-                 pa.array(line[first]), pa.array(n), pa.array(ranks[level, first]),
-                 pa.array(ranks[level, last - (1 << level)])], ["doc_id", "row", "line", "n", "head", "tail"])
+                [pa.array(c) for c in (doc[first], row[first], line[first], n, ranks[level, first],
+                                       ranks[level, last - (1 << level)])],
+                [*DOCUMENT, "line", "n", "head", "tail"])
 
-    found = written(arrow_pass(table.repartition("row").sortWithinPartitions("row", "line"), runs,
+    found = written(arrow_pass(table.repartition(*DOCUMENT).sortWithinPartitions(*DOCUMENT, "line"), runs,
                                "doc_id long, row long, line int, n long, head long, tail long"), "line-runs")
-    place = F.struct("doc_id", "row", "line")
     intervals = (found.groupBy("n", "head", "tail").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                  .filter("kept <> last").drop("last"))
     return (found.join(intervals, ["n", "head", "tail"]).filter(place != F.col("kept"))
-            .select("row", F.col("line").alias("first"), (F.col("line") + F.col("n")).alias("end")))
+            .select(*DOCUMENT, F.col("line").alias("first"), (F.col("line") + F.col("n")).alias("end")))
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -122,15 +125,17 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     that repeats within a document loses its later copies too. Rows without an id come first
     in the order that decides which copy stays.
     """
-    keyed = documents.withColumn("__row", F.xxhash64(id_col, text_col))
-    lines = written(text_lines(keyed.select(F.col("__row").alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+    # No id counts as the smallest one, which keeps the keys free of nulls.
+    keyed = documents.withColumns({"__id": F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)),
+                                   "__row": F.xxhash64(id_col, text_col)})
+    lines = written(text_lines(keyed.select(F.col("__row").alias("row"), F.col("__id").alias("doc_id"),
                                             F.col(text_col).alias("text"))), "text-lines")
     gone = passage_copies(lines, min_words).select(
-        "row", F.explode(F.expr("sequence(first, cast(end - 1 as int))")).alias("line")).distinct()
-    gone = (gone.join(lines.select("row", "line", "at", "size").distinct(), ["row", "line"])
-            .select("row", F.explode(F.expr("sequence(at, at + size - 1)")).alias("at"))
-            .groupBy(F.col("row").alias("__gone")).agg(F.collect_set("at").alias("__lines")))
-    joined = (keyed.join(gone, F.col("__row") == F.col("__gone"), "left")
+        *DOCUMENT, F.explode(F.expr("sequence(first, cast(end - 1 as int))")).alias("line")).distinct()
+    gone = (gone.join(lines.select(*DOCUMENT, "line", "at", "size").distinct(), [*DOCUMENT, "line"])
+            .select(*DOCUMENT, F.explode(F.expr("sequence(at, at + size - 1)")).alias("at"))
+            .groupBy(F.col("doc_id").alias("__gone_id"), F.col("row").alias("__gone")).agg(F.collect_set("at").alias("__lines")))
+    joined = (keyed.join(gone, (F.col("__id") == F.col("__gone_id")) & (F.col("__row") == F.col("__gone")), "left")
               .withColumn("__text", F.when(F.col("__lines").isNotNull(), F.split(text_col, "\n", -1))))
     kept = F.expr("""array_join(transform(
         array_sort(array_except(sequence(0, size(__text) - 1), __lines)), i -> __text[i]), '\\n')""")
