@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from postpulse.llm.language_model import _answered, _bit_odds, _other_branches, text_scores
+from postpulse.llm.language_model import BLOCK_BYTES, _answered, _asked, _bit_odds, _other_branches, text_scores
 
 
 def tokens_of(text: str | None) -> list[str]:
@@ -93,3 +94,15 @@ def test_chances_of_all_next_bytes_add_up_to_one():
     chances = np.prod(1 / (1 + np.exp(-odds.astype(np.float64))), axis=1).reshape(40, 256)
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-5)
     assert known.all()
+
+
+def test_a_full_block_leaves_room_for_other_tasks():
+    rng = np.random.default_rng(3)
+    text = rng.choice(np.frombuffer(b"etaoinshrdlu ", np.uint8), BLOCK_BYTES).tobytes()
+    columns = [pa.array([0]), pa.array([[1]]), pa.array([[False]]), pa.array([[len(text)]]), pa.array([[len(text)]]), pa.array([text]), pa.array([1])]
+    block = pa.RecordBatch.from_arrays(columns, ["block", "ids", "held_out", "n_bytes", "sizes", "text", "learned"])
+    tracemalloc.start()
+    asked = list(_asked(iter([block]), 11))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert asked and peak < 400 << 20
