@@ -45,8 +45,13 @@ def _sink(out: str, name: str) -> Sink:
 
 def windowed_counts(posts: DataFrame, stop_words, interval: str = BATCH_INTERVAL,
                     excluded: Sequence[str] = EXCLUDED_HASHTAGS) -> DataFrame:
-    """(counter, batch_start, key, n) for the rows at hand: tumbling windows of fetched_at."""
-    with_window = posts.withColumn("batch_start", F.window("fetched_at", interval).start)
+    """(counter, batch_start, key, n) for the rows at hand: tumbling windows of fetched_at.
+
+    Posts are shuffled by window before they are split. Short windows repeat few words, so
+    shuffling their counts would move a row for almost every word.
+    """
+    with_window = (posts.withColumn("batch_start", F.window("fetched_at", interval).start)
+                   .select("batch_start", "text", "hashtags", "user_location", "polarity").repartition("batch_start"))
     counts = C.all_counts(with_window, stop_words, excluded, by=("batch_start",))
     return counts.select("counter", "batch_start", "key", "n")
 

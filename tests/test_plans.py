@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from postpulse.operators.counts import merge_counts
 from postpulse.plans import queries as Q
 from postpulse.plans import training as TR
+from postpulse.streaming.jobs import windowed_counts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -62,3 +64,14 @@ def test_merge_is_associative_and_commutative(spark, pairs, cut):
     split = {r.key: r.n for r in merge_counts(*reversed(parts)).collect()}
     nested = {r.key: r.n for r in merge_counts(merge_counts(*parts[:1]), *parts[1:]).collect()}
     assert whole == split == nested
+
+
+def test_window_counts_shuffle_posts_and_not_words(spark):
+    posts = spark.createDataFrame(
+        [(datetime(2021, 3, 1, 10), "a b a", ["x"], "here", 0.9, "unused")],
+        "fetched_at timestamp, text string, hashtags array<string>, user_location string, polarity double, source string")
+    counts = windowed_counts(posts, ["b"])
+    shuffles = [line for line in _plan(counts).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(batch_start" in shuffles[0] and "key" not in shuffles[0]
+    assert {(r.counter, r.key, r.n) for r in counts.collect()} == {
+        ("word", "a", 2), ("hashtag", "x", 1), ("location", "here", 1), ("sentiment", "Negative", 1)}
